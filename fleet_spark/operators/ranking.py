@@ -102,52 +102,64 @@ def equal_count_bin(rank, n, bins: int) -> Column:
     return F.when(nn <= 1, F.lit(1)).otherwise(b).cast("int")
 
 
-def _select_rank(x: DataFrame, n: int, k: int, accuracy: int) -> float:
-    """Value at 0-based rank k of column x (non-null doubles, n rows)."""
-    margin = 2.0 / accuracy
-    while True:
-        p = k / max(n - 1, 1)
-        lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-        whole = lo_p <= 0.0 and hi_p >= 1.0
-        if whole:
-            lo, hi = None, None
-            below = 0
-        else:
-            lo, hi = x.agg(F.percentile_approx("x", [lo_p, hi_p], accuracy)).first()[0]
-            row = x.agg(F.count_if(F.col("x") < lo).alias("lt"), F.count_if(F.col("x") <= hi).alias("le")).first()
-            below, upto = row["lt"], row["le"]
-            if not (below <= k < upto):
-                margin *= 8
-                continue
-        band = x if whole else x.where((F.col("x") >= lo) & (F.col("x") <= hi))
-        distinct = band.groupBy("x").agg(F.count(F.lit(1)).alias("cnt"))
-        upto_w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        hit = distinct.withColumn("cum", F.sum("cnt").over(upto_w)).where(F.col("cum") > F.lit(k - below))
-        return hit.agg(F.min("x")).first()[0]
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], accuracy: int = 10000) -> list:
+def _band_ranks(x: DataFrame, lo, hi, below: int, ks: Sequence[int]) -> dict[int, float]:
+    """Values at 0-based ranks ``ks`` when all of them fall inside [lo, hi] and ``below`` rows lie under lo."""
+    band = x if lo is None else x.where((F.col("x") >= lo) & (F.col("x") <= hi))
+    distinct = band.groupBy("x").agg(F.count(F.lit(1)).alias("cnt"))
+    # one row per distinct value inside the band; the band is bounded by the sketch accuracy
+    upto_w = Window.partitionBy(F.lit(0)).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = distinct.withColumn("cum", F.sum("cnt").over(upto_w))
+    row = cum.agg(*[F.min(F.when(F.col("cum") > F.lit(k - below), F.col("x"))).alias(f"k{i}") for i, k in enumerate(ks)]).first()
+    return {k: row[f"k{i}"] for i, k in enumerate(ks)}
+
+
+def exact_quantiles(
+    df: DataFrame, column: str, probs: Sequence[float], accuracy: int = 10000, small: int = 200000
+) -> list:
     """Exact quantiles with linear interpolation at 0-based position p*(n-1); nulls skipped.
 
-    Returns Python floats (None when the column has no value): one per probability.
+    Up to ``small`` values are ranked directly over their distinct values. Beyond that, an
+    approximate sketch brackets each needed order statistic, one counting pass checks that
+    the bracket holds it (widening it otherwise), and only the values inside the bracket are
+    ranked. Returns Python floats, None when the column has no value.
     """
     x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     n = x.count()
     if n == 0:
         return [None for _ in probs]
-    accuracy = int(min(max(accuracy, n // 100000), 1000000))
-    cache: dict[int, float] = {}
-
-    def value_at(k: int) -> float:
-        if k not in cache:
-            cache[k] = _select_rank(x, n, k, accuracy)
-        return cache[k]
-
+    positions = [(n - 1) * float(p) for p in probs]
+    ks = sorted({math.floor(pos) for pos in positions} | {math.ceil(pos) for pos in positions})
+    values: dict[int, float] = {}
+    if n <= small:
+        values = _band_ranks(x, None, None, 0, ks)
+    else:
+        accuracy = int(min(max(accuracy, n // 100000), 1000000))
+        margin = 2.0 / accuracy
+        pending = list(ks)
+        while pending:
+            lo_p = [max(0.0, k / (n - 1) - margin) for k in pending]
+            hi_p = [min(1.0, k / (n - 1) + margin) for k in pending]
+            sketch = x.agg(F.percentile_approx("x", lo_p + hi_p, accuracy)).first()[0]
+            los, his = sketch[: len(pending)], sketch[len(pending) :]
+            checks = x.agg(
+                *[F.count_if(F.col("x") < lo).alias(f"lt{i}") for i, lo in enumerate(los)],
+                *[F.count_if(F.col("x") <= hi).alias(f"le{i}") for i, hi in enumerate(his)],
+            ).first()
+            retry = []
+            for i, k in enumerate(pending):
+                below, upto = checks[f"lt{i}"], checks[f"le{i}"]
+                if below <= k < upto:
+                    values.update(_band_ranks(x, los[i], his[i], below, [k]))
+                else:
+                    retry.append(k)
+            pending = retry
+            margin *= 8
+            if margin >= 1.0 and pending:
+                values.update(_band_ranks(x, None, None, 0, pending))
+                pending = []
     out = []
-    for p in probs:
-        pos = (n - 1) * float(p)
+    for pos in positions:
         k0, k1 = math.floor(pos), math.ceil(pos)
-        lo = value_at(k0)
-        hi = value_at(k1) if k1 != k0 else lo
+        lo, hi = values[k0], values[k1]
         out.append(lo + (hi - lo) * (pos - k0) if k1 != k0 else lo)
     return out
