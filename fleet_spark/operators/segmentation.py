@@ -81,7 +81,8 @@ def standardized_rfm(features: DataFrame) -> DataFrame:
         "vehicle_id",
         F.col("recency_months").cast("double").alias("_r"),
         F.col("frequency").cast("double").alias("_f"),
-        F.log1p("monetary").alias("_m"),
+        # ln(1 + spend) is undefined for a net credit of -1 or less; such spend counts as zero
+        F.coalesce(F.when(F.col("monetary") > -1, F.log1p("monetary")), F.lit(0.0)).alias("_m"),
     )
     stats = base.agg(
         *[F.avg(c).alias(f"mean{c}") for c in ("_r", "_f", "_m")],

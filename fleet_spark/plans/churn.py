@@ -20,17 +20,35 @@ MODELS = ("Logistic", "RandomForest", "GradientBoosting")
 class ChurnData:
     """Churn features of one data folder, materialised once, and the segmentation built on them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT):
-        self.inputs = FleetInputs(spark, data_dir, cfg)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None,
+        cfg: Scenario = DEFAULT,
+        vehicle_month: DataFrame | None = None,
+        vehicles: DataFrame | None = None,
+    ):
+        """From the raw inputs of ``data_dir``, or from stored cost and vehicle tables when given."""
+        self.inputs = FleetInputs(spark, data_dir, cfg) if data_dir is not None else None
         self.cfg = cfg
+        self._vehicle_month = vehicle_month
+        self._vehicles = vehicles
         self._features = None
         self._scores = None
         self._kmeans = None
 
+    @property
+    def vehicles(self) -> DataFrame:
+        return self._vehicles if self._vehicles is not None else self.inputs.vehicles
+
     def activity(self) -> DataFrame:
+        if self._vehicle_month is not None:
+            return features.monthly_activity(self._vehicle_month, self.vehicles)
         return features.monthly_activity(self.inputs.costs, self.inputs.vehicles)
 
     def vehicle_month(self) -> DataFrame:
+        if self._vehicle_month is not None:
+            return self._vehicle_month.select("vehicle_id", "month", "maintenance")
         # monthly_activity without the unused cost columns: same rows, same maintenance
         return assets.vehicle_month_maintenance(self.inputs.invoices)
 
@@ -38,12 +56,19 @@ class ChurnData:
     def features(self) -> DataFrame:
         if self._features is None:
             vf = features.vehicle_features(self.vehicle_month(), self.cfg)
-            self._features = materialize(features.churn_features(vf, self.inputs.vehicles))
+            self._features = materialize(features.churn_features(vf, self.vehicles))
         return self._features
 
     def all_features(self) -> DataFrame:
         return features.vehicle_features(self.vehicle_month(), self.cfg)
 
+    def segments(self) -> DataFrame:
+        """Per vehicle: scores, tier, cluster and label."""
+        assigned, _ = self.kmeans
+        return self.scores.join(assigned.select("vehicle_id", "cluster"), "vehicle_id", "left").select(
+            "vehicle_id", "R_score", "F_score", "M_score", "RFM_total", "asset_tier", "cluster", "churned"
+        )
+
     @property
     def scores(self) -> DataFrame:
         if self._scores is None:
@@ -154,7 +179,7 @@ TREND_FEATURES_SQL = with_ctes(STORE_CTES, FEATURE_CTES) + "SELECT " + ", ".join
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observed vehicle: RFM and trend features, attributes and the outcome-window churn label."""
-    return ChurnData(spark, data_dir).features
+    return churn_data(spark, data_dir).features
 
 
 CHURN_FEATURES_SQL = with_ctes(STORE_CTES, FEATURE_CTES) + "SELECT * FROM churn_features"
@@ -162,7 +187,7 @@ CHURN_FEATURES_SQL = with_ctes(STORE_CTES, FEATURE_CTES) + "SELECT * FROM churn_
 
 def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of recency, frequency and monetary."""
-    return features.describe_rfm(ChurnData(spark, data_dir).features)
+    return features.describe_rfm(churn_data(spark, data_dir).features)
 
 
 _DESC_ROWS = []
@@ -186,7 +211,7 @@ RFM_DESCRIBE_SQL = with_ctes(STORE_CTES, FEATURE_CTES) + "\nUNION ALL\n".join(_D
 
 def churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed vehicles, churn rate and mean R, F, M of churned versus retained vehicles."""
-    return features.churn_overview(ChurnData(spark, data_dir).features)
+    return features.churn_overview(churn_data(spark, data_dir).features)
 
 
 _OVERVIEW = "\nUNION ALL\n".join(
@@ -203,7 +228,7 @@ CHURN_OVERVIEW_SQL = with_ctes(STORE_CTES, FEATURE_CTES) + _OVERVIEW
 
 def churn_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready churn rows: vehicle age, log spend, home-city fleet size, filled categoricals."""
-    return features.model_feature_view(ChurnData(spark, data_dir).model_ready())
+    return features.model_feature_view(churn_data(spark, data_dir).model_ready())
 
 
 _REQUIRED = (
@@ -266,7 +291,7 @@ SCORE_COLUMNS = ("vehicle_id", "recency_months", "frequency", "monetary", "churn
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-count recency, frequency and monetary scores 1..4 per observed vehicle, and their total."""
-    return ChurnData(spark, data_dir).scores.select(*SCORE_COLUMNS)
+    return churn_data(spark, data_dir).scores.select(*SCORE_COLUMNS)
 
 
 def _score(r: str) -> str:
@@ -298,7 +323,7 @@ RFM_SCORES_SQL = with_ctes(STORE_CTES, FEATURE_CTES, SCORES_CTE) + "SELECT * FRO
 
 def asset_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based asset tier per observed vehicle from its activity and spend scores."""
-    return ChurnData(spark, data_dir).scores.select("vehicle_id", "R_score", "F_score", "M_score", "asset_tier")
+    return churn_data(spark, data_dir).scores.select("vehicle_id", "R_score", "F_score", "M_score", "asset_tier")
 
 
 ASSET_TIERS_SQL = (
@@ -308,7 +333,7 @@ ASSET_TIERS_SQL = (
 
 def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean recency, frequency, spend and churn rate of each asset tier, riskiest first."""
-    return segmentation.group_profile(ChurnData(spark, data_dir).scores, "asset_tier")
+    return segmentation.group_profile(churn_data(spark, data_dir).scores, "asset_tier")
 
 
 TIER_PROFILE_SQL = with_ctes(STORE_CTES, FEATURE_CTES, SCORES_CTE) + f"""
@@ -321,13 +346,13 @@ FROM tiers GROUP BY asset_tier ORDER BY churn_rate DESC, asset_tier
 
 def rfm_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four K-means clusters on standardised recency, frequency and log spend, best of ten starts."""
-    assigned, inertia = ChurnData(spark, data_dir).kmeans
+    assigned, inertia = churn_data(spark, data_dir).kmeans
     return segmentation.kmeans_result(assigned, inertia)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean recency, frequency, spend and churn rate of each K-means cluster."""
-    c = ChurnData(spark, data_dir)
+    c = churn_data(spark, data_dir)
     assigned, _ = c.kmeans
     joined = assigned.select("vehicle_id", "cluster").join(c.features, "vehicle_id")
     return segmentation.group_profile(joined, "cluster")
@@ -335,7 +360,7 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean Euclidean silhouette on a seeded sample of at most 5,000 vehicles, and the inertia."""
-    c = ChurnData(spark, data_dir)
+    c = churn_data(spark, data_dir)
     assigned, inertia = c.kmeans
     sil, size = segmentation.silhouette(assigned, c.cfg.silhouette_sample, c.cfg.seed)
     one = spark.range(1).select(
@@ -353,7 +378,7 @@ def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold metrics and AUC of the stand-in score recency / 17 over all model-ready vehicles."""
-    ready = ChurnData(spark, data_dir).model_ready()
+    ready = churn_data(spark, data_dir).model_ready()
     p = F.least(F.greatest(F.col("recency_months") / F.lit(17.0), F.lit(0.0)), F.lit(1.0))
     scored = ready.select("churned", p.alias("p"))
     return evaluation.classification_metrics(scored, "churned", "p", 0.5).drop("_auc")
@@ -387,6 +412,17 @@ FROM m
 """
 
 
+_DATA_CACHE: dict = {}
+
+
+def churn_data(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) -> ChurnData:
+    """Churn features of a data folder, materialised once per Spark application."""
+    key = (spark.sparkContext.applicationId, data_dir, repr(cfg))
+    if key not in _DATA_CACHE:
+        _DATA_CACHE[key] = ChurnData(spark, data_dir, cfg)
+    return _DATA_CACHE[key]
+
+
 class ChurnModels:
     """One stratified split and the six fitted churn models, with their test-set scores."""
 
@@ -446,9 +482,9 @@ _MODEL_CACHE: dict = {}
 
 def churn_models(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) -> ChurnModels:
     """Fitted churn models of a data folder, fitted once per Spark application."""
-    key = (spark.sparkContext.applicationId, data_dir, cfg)
+    key = (spark.sparkContext.applicationId, data_dir, repr(cfg))
     if key not in _MODEL_CACHE:
-        _MODEL_CACHE[key] = ChurnModels(ChurnData(spark, data_dir, cfg))
+        _MODEL_CACHE[key] = ChurnModels(churn_data(spark, data_dir, cfg))
     return _MODEL_CACHE[key]
 
 
@@ -489,7 +525,10 @@ def churn_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the full-feature logistic model, largest magnitude first."""
-    cm = churn_models(spark, data_dir)
+    return logistic_coefficients_of(churn_models(spark, data_dir), spark)
+
+
+def logistic_coefficients_of(cm: "ChurnModels", spark: SparkSession) -> DataFrame:
     spec = cm.specs["RFM_plus_trend"]
     model = cm.models[("RFM_plus_trend", "Logistic")]
     coefs = [float(c) for c in model.coefficients.toArray()]
@@ -543,8 +582,10 @@ def churn_permutation_importance(spark: SparkSession, data_dir: str) -> DataFram
 
 def churn_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test vehicles ranked by churn probability from the chosen model, with tier and outcome."""
-    cm = churn_models(spark, data_dir)
-    fs, _ = cm.best
+    return risk_list_of(churn_models(spark, data_dir))
+
+
+def risk_list_of(cm: "ChurnModels") -> DataFrame:
     scores = cm.best_scores().select("vehicle_id", "churn_probability")
     tiers = cm.data.scores.select("vehicle_id", "asset_tier")
     rows = cm.test.select("vehicle_id", "recency_months", "frequency", "log_monetary", "segment", "fuel_type", "churned")

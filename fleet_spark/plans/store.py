@@ -99,23 +99,22 @@ def city_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.city_factor(f.invoices, f.monthly_rent)
 
 
-CITY_FACTOR_SQL = with_ctes(
-    STORE_CTES,
-    """
+CITY_FACTOR_CTES = f"""
 cm AS (
   SELECT CityID AS city_id, strftime(InvoiceDate, '%Y-%m') AS month, count(DISTINCT CARID) AS fleet_size,
     sum(CAST(round(GrandTotal * 100.0) AS BIGINT)) AS cents, count(GrandTotal) AS priced
   FROM inv WHERE CityID IS NOT NULL AND InvoiceDate IS NOT NULL GROUP BY 1, 2
 ),
-mean_fleet AS (SELECT avg(fleet_size) AS mf FROM cm)
-""",
-) + f"""
-SELECT city_id, month, fleet_size,
-  {r_exact("CAST(cents AS DOUBLE) / nullif(priced, 0) / 100.0", 2)} AS avg_maintenance,
-  {r_exact("g.monthly_rent", 2)} AS competitor_avg_rent,
-  {r_exact("fleet_size / mean_fleet.mf", 3)} AS demand_index
-FROM cm, mean_fleet, global_monthly_rent g
+mean_fleet AS (SELECT avg(fleet_size) AS mf FROM cm),
+city_factor AS (
+  SELECT city_id, month, fleet_size,
+    {r_exact("CAST(cents AS DOUBLE) / nullif(priced, 0) / 100.0", 2)} AS avg_maintenance,
+    {r_exact("g.monthly_rent", 2)} AS competitor_avg_rent,
+    {r_exact("fleet_size / mean_fleet.mf", 3)} AS demand_index
+  FROM cm, mean_fleet, global_monthly_rent g
+)
 """
+CITY_FACTOR_SQL = with_ctes(STORE_CTES, CITY_FACTOR_CTES) + "SELECT * FROM city_factor"
 
 
 def disposal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +123,16 @@ def disposal(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.disposal(f.invoices, f.vehicles, f.cfg)
 
 
-DISPOSAL_SQL = with_ctes(
-    STORE_CTES,
-    """
-last_inv AS (SELECT CARID AS vehicle_id, max(InvoiceDate) AS last_date FROM maintenance_invoices GROUP BY 1)
-""",
-) + f"""
-SELECT l.vehicle_id, CAST(l.last_date AS DATE) AS disposal_date,
-  {r_exact("v.purchase_price * 0.35::DOUBLE", 2)} AS residual_value
-FROM last_inv l JOIN vehicle_asset v ON l.vehicle_id = v.vehicle_id
-WHERE l.last_date < TIMESTAMP '2022-01-01 00:00:00'
+DISPOSAL_CTES = f"""
+last_inv AS (SELECT CARID AS vehicle_id, max(InvoiceDate) AS last_date FROM maintenance_invoices GROUP BY 1),
+disposal AS (
+  SELECT l.vehicle_id, CAST(l.last_date AS DATE) AS disposal_date,
+    {r_exact("v.purchase_price * 0.35::DOUBLE", 2)} AS residual_value
+  FROM last_inv l JOIN vehicle_asset v ON l.vehicle_id = v.vehicle_id
+  WHERE l.last_date < TIMESTAMP '2022-01-01 00:00:00'
+)
 """
+DISPOSAL_SQL = with_ctes(STORE_CTES, DISPOSAL_CTES) + "SELECT * FROM disposal"
 
 
 def segment_rent_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
