@@ -376,3 +376,37 @@ def _bind_statements():
 
 
 PROFITABILITY_JOB_SQL, RESULT_CSV_ROUNDTRIP_SQL, PRICING_FACTOR_JOB_SQL, CHURN_FEATURE_JOB_SQL = _bind_statements()
+
+
+def land_invoices(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Lands the raw invoice lines as the typed invoice table (each invoice once), replacing any previous one."""
+    assets.normalize_invoices(read_invoices(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoice table with a month key, each invoice once, landed in a fresh folder."""
+    return land_invoices(spark, data_dir, scratch_path(spark, "invoices"))
+
+
+def listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored listing table (eight core columns) landed from the raw export."""
+    store = scratch_path(spark, "fleet-store")
+    write_table(assets.listing_table(read_listings(spark, data_dir)), store, "getaround_pricing")
+    return read_table(spark, store, "getaround_pricing")
+
+
+def rental_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rental activity table landed from the raw export."""
+    store = scratch_path(spark, "fleet-store")
+    write_table(assets.rental_activity_table(read_rentals(spark, data_dir)), store, "getaround_rental_activity")
+    return read_table(spark, store, "getaround_rental_activity")
+
+
+def _bind_ingest_statements():
+    from fleet_spark.plans import store as st
+
+    return st.INVOICE_TABLE_SQL, st.LISTING_TABLE_SQL, st.RENTAL_ACTIVITY_TABLE_SQL
+
+
+INVOICE_INGEST_SQL, LISTING_INGEST_SQL, RENTAL_ACTIVITY_INGEST_SQL = _bind_ingest_statements()
