@@ -6,18 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": ""}
+# an empty string is written quoted, so it reads back as empty text and not as null
+WRITE_OPTIONS = dict(CSV_OPTIONS, emptyValue='""')
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """One CSV file with a header row; text is quoted as needed and nulls stay empty."""
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return path
 
 
+_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads an exported CSV back with the schema it was written with."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Reads an exported CSV back with the schema it was written with.
+
+    An unquoted empty field is null and a quoted empty field is empty text; the reader
+    marks the latter with a NUL character, which is turned back into empty text.
+    """
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+    df = reader.option("emptyValue", _EMPTY).csv(path)
+    cols = [
+        F.when(F.col(f.name) == F.lit(_EMPTY), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
 
 
 def write_metrics_json(metrics: DataFrame, path: str, key: str = "model") -> str:
