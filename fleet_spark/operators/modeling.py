@@ -162,7 +162,11 @@ def fit_logistic(train_features: DataFrame, label: str, c: float = 1.0, max_iter
 
 
 def fit_random_forest(train_features: DataFrame, label: str, trees: int = 300, min_leaf: int = 20, seed: int = 42):
-    """Bootstrap forest, sqrt features per split, at least ``min_leaf`` rows per leaf, depth up to 30."""
+    """Bootstrap forest, sqrt features per split, at least ``min_leaf`` rows per leaf, depth up to 30.
+
+    Deep trees need many passes over the data; caching each row's node id and letting a pass
+    split up to 1 GB worth of nodes cuts the passes without changing the model settings.
+    """
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol=label,
@@ -172,6 +176,8 @@ def fit_random_forest(train_features: DataFrame, label: str, trees: int = 300, m
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return rf.fit(train_features)
 
