@@ -40,3 +40,16 @@ def round_half_up(c, digits: int) -> Column:
 def safe_divide(num, den) -> Column:
     """num / den, or null when den is zero or null (never raises under ANSI mode)."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+MONEY_SCALE = 10000.0
+
+
+def money_units(c) -> Column:
+    """Money in exact integer units of 1/10,000 USD (rents x utilisation have four decimals)."""
+    return F.round(_col(c) * F.lit(MONEY_SCALE)).cast("long")
+
+
+def money_mean(c) -> Column:
+    """Mean of a money column computed from an exact integer sum, so it does not depend on order."""
+    return F.sum(money_units(c)) / F.lit(MONEY_SCALE) / F.count(_col(c))

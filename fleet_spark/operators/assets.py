@@ -26,8 +26,13 @@ INVOICE_COLUMNS = ("CARID", "Brand", "Model", "Segment", "Year", "FuelType", "Ci
 
 
 def distinct_invoices(invoices: DataFrame) -> DataFrame:
-    """Invoice lines with each invoice_id once (a re-exported line is an identical copy)."""
-    return invoices.dropDuplicates(["invoice_id"])
+    """Invoice lines with each invoice_id once.
+
+    A re-exported line is an identical copy, so a ``distinct`` over the projected columns
+    drops exactly the copies; unlike ``dropDuplicates`` it runs as a hash aggregate with
+    map-side de-duplication before the shuffle.
+    """
+    return invoices.distinct()
 
 
 def normalize_invoices(invoices: DataFrame) -> DataFrame:
@@ -239,4 +244,5 @@ def rental_activity_table(rentals: DataFrame) -> DataFrame:
 
 
 def distinct_rentals(rentals: DataFrame) -> DataFrame:
-    return rentals.dropDuplicates(["rental_id"])
+    """Each rental_id once; repeated rows are identical copies."""
+    return rentals.distinct()

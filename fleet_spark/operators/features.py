@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleet_spark.config import DEFAULT, RFM_PLUS_TREND_FEATURES, Scenario
 from fleet_spark.functions.months import index_to_month, month_to_index
-from fleet_spark.functions.numerics import round_half_even, safe_divide
+from fleet_spark.functions.numerics import money_mean, round_half_even, safe_divide
 from fleet_spark.operators.ranking import exact_quantiles
 
 
@@ -183,7 +183,7 @@ def describe_rfm(features: DataFrame, columns=("recency_months", "frequency", "m
     spark = features.sparkSession
     agg = features.agg(
         *[F.count(c).cast("double").alias(f"count|{c}") for c in columns],
-        *[F.avg(c).alias(f"mean|{c}") for c in columns],
+        *[money_mean(c).alias(f"mean|{c}") for c in columns],
         *[F.stddev_samp(c).alias(f"std|{c}") for c in columns],
         *[F.min(c).cast("double").alias(f"min|{c}") for c in columns],
         *[F.max(c).cast("double").alias(f"max|{c}") for c in columns],
@@ -218,7 +218,7 @@ def churn_overview(features: DataFrame) -> DataFrame:
             F.avg(pick("churned").cast("double")).alias(f"{prefix}_rate"),
             round_half_even(F.avg(pick("recency_months")), 2).alias(f"{prefix}_r"),
             round_half_even(F.avg(pick("frequency")), 2).alias(f"{prefix}_f"),
-            round_half_even(F.avg(pick("monetary")), 2).alias(f"{prefix}_m"),
+            round_half_even(money_mean(pick("monetary")), 2).alias(f"{prefix}_m"),
         ]
 
     one = features.agg(*stats("all", None), *stats("churned", churned), *stats("retained", retained))

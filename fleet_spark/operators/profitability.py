@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_spark.config import DEFAULT, Scenario
-from fleet_spark.functions.numerics import round_half_even, round_half_up, safe_divide
+from fleet_spark.functions.numerics import MONEY_SCALE, money_mean, money_units, round_half_even, round_half_up, safe_divide
 from fleet_spark.operators.ranking import exact_quantiles
 
 
@@ -82,17 +82,43 @@ PROFIT_COLUMNS = (
 )
 
 
+def _capped_means(rows: DataFrame) -> dict:
+    """Means of capped maintenance, capped cost and profit, exact and independent of order.
+
+    A capped row contributes the cap itself; every other part is a money value summed in
+    exact integer units. So each mean is (integer sum / scale + capped rows x cap) / rows.
+    """
+    cap = F.max("maintenance_cap")
+    capped = F.col("maintenance") > F.col("maintenance_cap")
+    maint_units = F.when(~capped, money_units("maintenance")).otherwise(F.lit(0))
+    fixed_units = money_units("depreciation") + money_units("insurance") + money_units("parking")
+
+    def mean(present, units, sign=1.0):
+        total = F.sum(F.when(present, units)) / F.lit(MONEY_SCALE) + F.lit(sign) * F.count_if(present & capped) * cap
+        return total / F.count_if(present)
+
+    has_maint = F.col("maintenance_capped").isNotNull()
+    has_cost = F.col("total_cost_capped").isNotNull()
+    has_profit = F.col("est_monthly_profit").isNotNull()
+    return {
+        "maintenance": mean(has_maint, maint_units),
+        "total": mean(has_cost, fixed_units + maint_units),
+        "profit": mean(has_profit, money_units("est_monthly_revenue") - fixed_units - maint_units, -1.0),
+    }
+
+
 def summarize_by_segment(profit: DataFrame) -> DataFrame:
     """Mean cost, revenue, profit and margin per benchmarked segment, lowest profit first."""
     rows = profit.where(F.col("est_monthly_revenue").isNotNull())
+    m = _capped_means(rows)
     agg = rows.groupBy("segment").agg(
         F.count_distinct("vehicle_id").alias("vehicle_cnt"),
         F.count(F.lit(1)).alias("record_cnt"),
-        round_half_even(F.avg("depreciation"), 2).alias("avg_depreciation"),
-        round_half_even(F.avg("maintenance_capped"), 2).alias("avg_maintenance"),
-        round_half_even(F.avg("total_cost_capped"), 2).alias("avg_total_cost"),
-        round_half_even(F.avg("est_monthly_revenue"), 2).alias("avg_est_revenue"),
-        round_half_even(F.avg("est_monthly_profit"), 2).alias("avg_est_profit"),
+        round_half_even(money_mean("depreciation"), 2).alias("avg_depreciation"),
+        round_half_even(m["maintenance"], 2).alias("avg_maintenance"),
+        round_half_even(m["total"], 2).alias("avg_total_cost"),
+        round_half_even(money_mean("est_monthly_revenue"), 2).alias("avg_est_revenue"),
+        round_half_even(m["profit"], 2).alias("avg_est_profit"),
     )
     margin = round_half_even(safe_divide("avg_est_profit", "avg_est_revenue"), 3)
     return agg.withColumn("profit_margin", margin).orderBy(F.col("avg_est_profit").asc_nulls_last(), "segment")
@@ -101,11 +127,12 @@ def summarize_by_segment(profit: DataFrame) -> DataFrame:
 def summarize_by_city(profit: DataFrame) -> DataFrame:
     """Mean capped cost and profit per home city over all vehicles, lowest profit first."""
     rows = profit.where(F.col("city_id").isNotNull())
+    m = _capped_means(rows)
     agg = rows.groupBy("city_id").agg(
         F.count_distinct("vehicle_id").alias("vehicle_cnt"),
-        round_half_even(F.avg("maintenance_capped"), 2).alias("avg_maintenance"),
-        round_half_even(F.avg("total_cost_capped"), 2).alias("avg_total_cost"),
-        round_half_even(F.avg("est_monthly_profit"), 2).alias("avg_est_profit"),
+        round_half_even(m["maintenance"], 2).alias("avg_maintenance"),
+        round_half_even(m["total"], 2).alias("avg_total_cost"),
+        round_half_even(m["profit"], 2).alias("avg_est_profit"),
     )
     return agg.orderBy(F.col("avg_est_profit").asc_nulls_last(), "city_id")
 
@@ -113,11 +140,12 @@ def summarize_by_city(profit: DataFrame) -> DataFrame:
 def cost_breakdown_by_segment(profit: DataFrame) -> DataFrame:
     """Mean monthly cost structure per benchmarked segment; avg_other = insurance + parking."""
     rows = profit.where(F.col("est_monthly_revenue").isNotNull())
+    m = _capped_means(rows)
     agg = rows.groupBy("segment").agg(
-        round_half_even(F.avg("depreciation"), 2).alias("avg_depreciation"),
-        round_half_even(F.avg("maintenance_capped"), 2).alias("avg_maintenance"),
-        round_half_even(F.avg("insurance"), 2).alias("avg_insurance"),
-        round_half_even(F.avg("parking"), 2).alias("avg_parking"),
+        round_half_even(money_mean("depreciation"), 2).alias("avg_depreciation"),
+        round_half_even(m["maintenance"], 2).alias("avg_maintenance"),
+        round_half_even(money_mean("insurance"), 2).alias("avg_insurance"),
+        round_half_even(money_mean("parking"), 2).alias("avg_parking"),
     )
     return agg.withColumn("avg_other", F.col("avg_insurance") + F.col("avg_parking")).orderBy("segment")
 
@@ -126,9 +154,9 @@ def raw_cost_by_segment(tco: DataFrame) -> DataFrame:
     """Uncapped mean monthly cost per segment value (null is its own group), dearest first."""
     agg = tco.groupBy("segment").agg(
         F.count_distinct("vehicle_id").alias("vehicle_cnt"),
-        round_half_up(F.avg("depreciation"), 2).alias("avg_depreciation"),
-        round_half_up(F.avg("maintenance"), 2).alias("avg_maintenance"),
-        round_half_up(F.avg("total_cost"), 2).alias("avg_total_cost"),
+        round_half_up(money_mean("depreciation"), 2).alias("avg_depreciation"),
+        round_half_up(money_mean("maintenance"), 2).alias("avg_maintenance"),
+        round_half_up(money_mean("total_cost"), 2).alias("avg_total_cost"),
     )
     return agg.orderBy(F.col("avg_total_cost").desc_nulls_last(), F.col("segment").asc_nulls_last())
 
@@ -137,8 +165,8 @@ def top_cost_cities(tco: DataFrame, n: int = 20) -> DataFrame:
     """The n home cities (null is one group) with the highest uncapped mean cost per vehicle-month."""
     agg = tco.groupBy("city_id").agg(
         F.count_distinct("vehicle_id").alias("vehicle_cnt"),
-        round_half_up(F.avg("total_cost"), 2).alias("avg_total_cost"),
-        round_half_up(F.avg("maintenance"), 2).alias("avg_maintenance"),
+        round_half_up(money_mean("total_cost"), 2).alias("avg_total_cost"),
+        round_half_up(money_mean("maintenance"), 2).alias("avg_maintenance"),
     )
     top = agg.orderBy(F.col("avg_total_cost").desc_nulls_last(), F.col("city_id").asc_nulls_last()).limit(n)
     # at most n rows remain, so a single-partition rank over them is cheap

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_spark.config import DEFAULT, Scenario
-from fleet_spark.functions.numerics import round_exact, round_half_even
+from fleet_spark.functions.numerics import money_mean, round_exact, round_half_even
 from fleet_spark.operators.modeling import seeded_hash
 from fleet_spark.operators.ranking import equal_count_bin, materialize, row_numbers
 
@@ -66,7 +66,7 @@ def group_profile(segments: DataFrame, by: str) -> DataFrame:
         F.count(F.lit(1)).alias("vehicle_cnt"),
         round_half_even(F.avg("recency_months"), 3).alias("avg_recency"),
         round_half_even(F.avg("frequency"), 3).alias("avg_frequency"),
-        round_half_even(F.avg("monetary"), 3).alias("avg_monetary"),
+        round_half_even(money_mean("monetary"), 3).alias("avg_monetary"),
         round_half_even(F.avg(F.col("churned").cast("double")), 3).alias("churn_rate"),
     )
     return agg.orderBy(F.col("churn_rate").desc(), by)

@@ -11,7 +11,7 @@ from fleet_spark.config import CHURN_CATEGORICALS, DEFAULT, FEATURE_SETS, Scenar
 from fleet_spark.functions.numerics import round_exact, round_half_even
 from fleet_spark.operators import assets, evaluation, features, modeling, segmentation
 from fleet_spark.operators.ranking import materialize, row_numbers
-from fleet_spark.plans.sqltext import STORE_CTES, r_even, r_exact, with_ctes
+from fleet_spark.plans.sqltext import STORE_CTES, money_mean, r_even, r_exact, with_ctes
 from fleet_spark.plans.store import FleetInputs
 
 MODELS = ("Logistic", "RandomForest", "GradientBoosting")
@@ -193,7 +193,7 @@ def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 _DESC_ROWS = []
 for _stat, _expr in (
     ("count", "CAST(count({c}) AS DOUBLE)"),
-    ("mean", "avg({c})"),
+    ("mean", "(sum(CAST(round({c} * 10000.0) AS BIGINT)) / 10000.0 / count({c}))"),
     ("std", "stddev_samp({c})"),
     ("min", "CAST(min({c}) AS DOUBLE)"),
     ("25%", "quantile_cont({c}, 0.25::DOUBLE)"),
@@ -219,7 +219,7 @@ _OVERVIEW = "\nUNION ALL\n".join(
   avg(CAST(churned AS DOUBLE)) FILTER (WHERE {cond}) AS churn_rate,
   {r_even(f"avg(recency_months) FILTER (WHERE {cond})", 2)} AS avg_recency,
   {r_even(f"avg(frequency) FILTER (WHERE {cond})", 2)} AS avg_frequency,
-  {r_even(f"avg(monetary) FILTER (WHERE {cond})", 2)} AS avg_monetary
+  {r_even(money_mean("monetary", cond), 2)} AS avg_monetary
 FROM churn_features"""
     for g, cond in (("all", "TRUE"), ("churned", "churned = 1"), ("retained", "churned = 0"))
 )
@@ -338,7 +338,7 @@ def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIER_PROFILE_SQL = with_ctes(STORE_CTES, FEATURE_CTES, SCORES_CTE) + f"""
 SELECT asset_tier, count(*) AS vehicle_cnt, {r_even("avg(recency_months)", 3)} AS avg_recency,
-  {r_even("avg(frequency)", 3)} AS avg_frequency, {r_even("avg(monetary)", 3)} AS avg_monetary,
+  {r_even("avg(frequency)", 3)} AS avg_frequency, {r_even(money_mean("monetary"), 3)} AS avg_monetary,
   {r_even("avg(CAST(churned AS DOUBLE))", 3)} AS churn_rate
 FROM tiers GROUP BY asset_tier ORDER BY churn_rate DESC, asset_tier
 """

@@ -61,10 +61,23 @@ def store_tables(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) ->
 def load_store(
     spark: SparkSession, data_dir: str, store_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME, cfg: Scenario = DEFAULT
 ) -> DataFrame:
-    """Builds and replaces the store from the raw inputs; returns the row count of each stored table."""
-    tables = store_tables(spark, data_dir, cfg)
-    for name in STORE_TABLES:
-        write_table(tables[name], store_dir, name)
+    """Builds and replaces the store from the raw inputs; returns the row count of each stored table.
+
+    The vehicle master is written first and read back, so the cost and disposal tables join
+    the stored master instead of recomputing it from the invoice lines.
+    """
+    invoices = read_invoices(spark, data_dir)
+    listings = read_listings(spark, data_dir)
+    rentals = read_rentals(spark, data_dir)
+    write_table(assets.vehicle_asset(invoices, cfg), store_dir, "vehicle_asset")
+    vehicles = read_table(spark, store_dir, "vehicle_asset")
+    tiers = materialize(assets.city_parking_tier(invoices, cfg))
+    write_table(assets.cost_monthly(invoices, vehicles, tiers, cfg), store_dir, "cost_monthly")
+    write_table(assets.city_factor(invoices, assets.global_monthly_rent(listings, cfg)), store_dir, "city_factor")
+    write_table(assets.disposal(invoices, vehicles, cfg), store_dir, "disposal")
+    write_table(assets.listing_table(listings), store_dir, "getaround_pricing")
+    write_table(assets.rental_activity_table(rentals), store_dir, "getaround_rental_activity")
+    write_table(assets.segment_rent_benchmark(listings, cfg), store_dir, "segment_rent_benchmark")
     paths = {n: table_path(data_dir, n) for n in (INVOICES, LISTINGS, RENTALS)}
     write_table(quality.provenance(spark, loaded_at, paths), store_dir, "data_source")
     return quality.table_counts({n: read_table(spark, store_dir, n) for n in STORE_TABLES})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleet_spark.operators import profitability as prof
 from fleet_spark.operators.ranking import materialize
-from fleet_spark.plans.sqltext import CAPPED_CTES, STORE_CTES, r_even, r_half_up, with_ctes
+from fleet_spark.plans.sqltext import CAPPED_CTES, STORE_CTES, capped_mean, money_mean, r_even, r_half_up, with_ctes
 from fleet_spark.plans.store import FleetInputs
 
 
@@ -118,11 +118,11 @@ def segment_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 SEGMENT_SUMMARY_CTE = f"""
 segment_summary AS (
   SELECT segment, count(DISTINCT vehicle_id) AS vehicle_cnt, count(*) AS record_cnt,
-    {r_even("avg(depreciation)", 2)} AS avg_depreciation,
-    {r_even("avg(maintenance_capped)", 2)} AS avg_maintenance,
-    {r_even("avg(total_cost_capped)", 2)} AS avg_total_cost,
-    {r_even("avg(est_monthly_revenue)", 2)} AS avg_est_revenue,
-    {r_even("avg(est_monthly_profit)", 2)} AS avg_est_profit
+    {r_even(money_mean("depreciation"), 2)} AS avg_depreciation,
+    {r_even(capped_mean("maintenance"), 2)} AS avg_maintenance,
+    {r_even(capped_mean("total"), 2)} AS avg_total_cost,
+    {r_even(money_mean("est_monthly_revenue"), 2)} AS avg_est_revenue,
+    {r_even(capped_mean("profit"), 2)} AS avg_est_profit
   FROM profit_estimate WHERE est_monthly_revenue IS NOT NULL GROUP BY segment
 ),
 segment_profitability AS (
@@ -130,9 +130,9 @@ segment_profitability AS (
 ),
 city_profitability AS (
   SELECT city_id, count(DISTINCT vehicle_id) AS vehicle_cnt,
-    {r_even("avg(maintenance_capped)", 2)} AS avg_maintenance,
-    {r_even("avg(total_cost_capped)", 2)} AS avg_total_cost,
-    {r_even("avg(est_monthly_profit)", 2)} AS avg_est_profit
+    {r_even(capped_mean("maintenance"), 2)} AS avg_maintenance,
+    {r_even(capped_mean("total"), 2)} AS avg_total_cost,
+    {r_even(capped_mean("profit"), 2)} AS avg_est_profit
   FROM profit_estimate WHERE city_id IS NOT NULL GROUP BY city_id
 )
 """
@@ -163,10 +163,10 @@ SEGMENT_COST_BREAKDOWN_SQL = with_ctes(STORE_CTES, CAPPED_CTES) + f"""
 SELECT segment, avg_depreciation, avg_maintenance, avg_insurance, avg_parking, avg_insurance + avg_parking AS avg_other
 FROM (
   SELECT segment,
-    {r_even("avg(depreciation)", 2)} AS avg_depreciation,
-    {r_even("avg(maintenance_capped)", 2)} AS avg_maintenance,
-    {r_even("avg(insurance)", 2)} AS avg_insurance,
-    {r_even("avg(parking)", 2)} AS avg_parking
+    {r_even(money_mean("depreciation"), 2)} AS avg_depreciation,
+    {r_even(capped_mean("maintenance"), 2)} AS avg_maintenance,
+    {r_even(money_mean("insurance"), 2)} AS avg_insurance,
+    {r_even(money_mean("parking"), 2)} AS avg_parking
   FROM profit_estimate WHERE est_monthly_revenue IS NOT NULL GROUP BY segment
 )
 ORDER BY segment
@@ -180,9 +180,9 @@ def raw_cost_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RAW_COST_BY_SEGMENT_SQL = with_ctes(STORE_CTES) + f"""
 SELECT segment, count(DISTINCT vehicle_id) AS vehicle_cnt,
-  {r_half_up("avg(depreciation)", 2)} AS avg_depreciation,
-  {r_half_up("avg(maintenance)", 2)} AS avg_maintenance,
-  {r_half_up("avg(total_cost)", 2)} AS avg_total_cost
+  {r_half_up(money_mean("depreciation"), 2)} AS avg_depreciation,
+  {r_half_up(money_mean("maintenance"), 2)} AS avg_maintenance,
+  {r_half_up(money_mean("total_cost"), 2)} AS avg_total_cost
 FROM monthly_tco GROUP BY segment ORDER BY avg_total_cost DESC NULLS LAST, segment NULLS LAST
 """
 
@@ -197,8 +197,8 @@ SELECT CAST(row_number() OVER (ORDER BY avg_total_cost DESC NULLS LAST, city_id
   city_id, vehicle_cnt, avg_total_cost, avg_maintenance
 FROM (
   SELECT city_id, count(DISTINCT vehicle_id) AS vehicle_cnt,
-    {r_half_up("avg(total_cost)", 2)} AS avg_total_cost,
-    {r_half_up("avg(maintenance)", 2)} AS avg_maintenance
+    {r_half_up(money_mean("total_cost"), 2)} AS avg_total_cost,
+    {r_half_up(money_mean("maintenance"), 2)} AS avg_maintenance
   FROM monthly_tco GROUP BY city_id
 )
 ORDER BY rank LIMIT 20

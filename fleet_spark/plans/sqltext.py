@@ -134,3 +134,28 @@ profit_estimate AS (
 
 def with_ctes(*parts: str) -> str:
     return "WITH " + ",\n".join(p.strip() for p in parts)
+
+
+def units(expr: str) -> str:
+    """Money in exact integer units of 1/10,000 USD."""
+    return f"CAST(round(({expr}) * 10000.0) AS BIGINT)"
+
+
+def money_mean(expr: str, where: str = "TRUE") -> str:
+    return f"(sum({units(expr)}) FILTER (WHERE ({expr}) IS NOT NULL AND {where}) / 10000.0 / count({expr}) FILTER (WHERE {where}))"
+
+
+def capped_mean(kind: str) -> str:
+    """Order-independent means of capped maintenance, capped cost and profit (see the operators)."""
+    capped = "(maintenance > maintenance_cap)"
+    maint = f"CASE WHEN NOT {capped} THEN {units('maintenance')} ELSE 0 END"
+    fixed = f"({units('depreciation')} + {units('insurance')} + {units('parking')})"
+    present, expr, sign = {
+        "maintenance": ("maintenance_capped IS NOT NULL", maint, "+"),
+        "total": ("total_cost_capped IS NOT NULL", f"{fixed} + {maint}", "+"),
+        "profit": ("est_monthly_profit IS NOT NULL", f"{units('est_monthly_revenue')} - {fixed} - {maint}", "-"),
+    }[kind]
+    return (
+        f"((sum({expr}) FILTER (WHERE {present}) / 10000.0 {sign} count(*) FILTER (WHERE {present} AND {capped})"
+        f" * max(maintenance_cap)) / count(*) FILTER (WHERE {present}))"
+    )
