@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-from fleet_spark.plans import churn, jobs, pricing, profitability, store
+from fleet_spark.plans import churn, jobs, market, pricing, profitability, store
 
 TABLES = ("maintenance_invoices", "rental_listings", "rental_activity")
 
@@ -62,6 +62,7 @@ PAIRS = {
     "listing_ingest": (jobs.listing_ingest, jobs.LISTING_INGEST_SQL),
     "rental_activity_ingest": (jobs.rental_activity_ingest, jobs.RENTAL_ACTIVITY_INGEST_SQL),
     "result_csv_roundtrip": (jobs.result_csv_roundtrip, jobs.RESULT_CSV_ROUNDTRIP_SQL),
+    "rental_delay_profile": (market.rental_delay_profile, market.RENTAL_DELAY_PROFILE_SQL),
 }
 
 
