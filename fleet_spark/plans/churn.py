@@ -46,21 +46,31 @@ class ChurnData:
             return features.monthly_activity(self._vehicle_month, self.vehicles)
         return features.monthly_activity(self.inputs.costs, self.inputs.vehicles)
 
-    def vehicle_month(self) -> DataFrame:
+    def vehicle_month(self, windowed: bool = False) -> DataFrame:
+        """Vehicle-month maintenance (monthly_activity without the unused cost columns).
+
+        ``windowed`` keeps only the observation and outcome months; on raw invoices the bound
+        is a date range on ``InvoiceDate`` that reaches the Parquet scan as a pushed filter.
+        """
         if self._vehicle_month is not None:
-            return self._vehicle_month.select("vehicle_id", "month", "maintenance")
-        # monthly_activity without the unused cost columns: same rows, same maintenance
-        return assets.vehicle_month_maintenance(self.inputs.invoices)
+            vm = self._vehicle_month.select("vehicle_id", "month", "maintenance")
+            return features.month_window(vm, self.cfg.observe_start, self.cfg.outcome_end) if windowed else vm
+        lines = self.inputs.invoices
+        if windowed:
+            start = F.lit(f"{self.cfg.observe_start}-01 00:00:00").cast("timestamp_ntz")
+            end = F.add_months(F.lit(f"{self.cfg.outcome_end}-01").cast("date"), 1).cast("timestamp_ntz")
+            lines = lines.where((F.col("InvoiceDate") >= start) & (F.col("InvoiceDate") < end))
+        return assets.vehicle_month_maintenance(lines)
 
     @property
     def features(self) -> DataFrame:
         if self._features is None:
-            vf = features.vehicle_features(self.vehicle_month(), self.cfg)
+            vf = features.vehicle_features(self.vehicle_month(windowed=True), self.cfg)
             self._features = materialize(features.churn_features(vf, self.vehicles))
         return self._features
 
     def all_features(self) -> DataFrame:
-        return features.vehicle_features(self.vehicle_month(), self.cfg)
+        return features.vehicle_features(self.vehicle_month(windowed=True), self.cfg)
 
     def segments(self) -> DataFrame:
         """Per vehicle: scores, tier, cluster and label."""
