@@ -4,7 +4,7 @@ An unpartitioned window (``row_number().over(Window.orderBy(...))``) runs in a
 single task, so it cannot rank a fleet-sized table. Instead:
 
 * ``cumulative_sums`` range-partitions on the full sort key, materialises the
-  partitioning once with a reliable checkpoint so its boundaries hold still,
+  partitioning once as a written table so its boundaries hold still,
   counts each partition, and adds the prefix offsets of earlier partitions to a
   per-partition running sum. The sort key must end in a unique column so a
   heavily repeated value still spreads over many partitions.
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleet_spark.session import checkpoint_dir
+from fleet_spark.session import scratch_path
 
 _PART = "_range_part"
 
@@ -42,9 +42,16 @@ def sort_column(name: str, ascending: bool = True) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared work folder; cuts lineage and fixes partition contents."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes ``df`` as a Parquet table in the shared work folder and reads it back.
+
+    This cuts lineage (a lost executor re-reads files instead of recomputing the plan), fixes
+    the rows so range boundaries and row order hold still, and, unlike an RDD checkpoint,
+    lets later reads prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cumulative_sums(
