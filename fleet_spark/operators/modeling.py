@@ -59,9 +59,8 @@ def seeded_split(
     quotas = test_quotas(counts, test_share)
     ranked = row_numbers(hashed, [("_h", True), (key, True)], "_r", group_by=groups)
     if label:
-        quota = F.lit(None).cast("long")
-        for c, q in quotas.items():
-            quota = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota) if c is not None else quota
+        quota_map = F.create_map(*[x for c, q in quotas.items() if c is not None for x in (F.lit(c), F.lit(q))])
+        quota = F.coalesce(F.try_element_at(quota_map, F.col(label)), F.lit(0))
     else:
         quota = F.lit(quotas[None])
     return ranked.withColumn("is_test", F.col("_r") <= quota).drop("_h", "_r")

@@ -101,10 +101,10 @@ def row_numbers(
 
 
 def equal_count_bin(rank, n, bins: int) -> Column:
-    """Smallest b in 1..bins with rank <= 1 + b*(n-1)/bins (exact integer arithmetic); 1 when n = 1."""
+    """Smallest b in 1..bins with rank <= 1 + b*(n-1)/bins, i.e. ceil(bins*(rank-1)/(n-1)); 1 when n = 1."""
     r = F.col(rank) if isinstance(rank, str) else rank
     nn = F.col(n) if isinstance(n, str) else n
-    # the quotient never exceeds `bins`, so double division is exact enough for floor()
+    # integer numerator and denominator; the quotient is at most `bins`, so floor() of the double is exact
     b = F.greatest(F.lit(1).cast("long"), F.floor(((r - 1) * F.lit(bins) + nn - 2) / F.greatest(nn - 1, F.lit(1))))
     return F.when(nn <= 1, F.lit(1)).otherwise(b).cast("int")
 
