@@ -27,15 +27,6 @@ from fleet_spark.session import scratch_path
 _PART = "_range_part"
 
 
-def _parallelism(df: DataFrame) -> int:
-    spark = df.sparkSession
-    try:
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        shuffle = 0
-    return max(1, shuffle, spark.sparkContext.defaultParallelism)
-
-
 def sort_column(name: str, ascending: bool = True) -> Column:
     c = F.col(name)
     return c.asc_nulls_last() if ascending else c.desc_nulls_last()
@@ -71,7 +62,9 @@ def cumulative_sums(
     for i, (out, expr) in enumerate(sums.items()):
         value_names[out] = f"_v{i}"
         work = work.withColumn(f"_v{i}", expr)
-    ranged = work.repartitionByRange(_parallelism(df), *keys).withColumn(_PART, F.spark_partition_id())
+    # no fixed count: adaptive execution may merge small range partitions, and it only merges
+    # neighbours, so partition ids stay in sort order
+    ranged = work.repartitionByRange(*keys).withColumn(_PART, F.spark_partition_id())
     ranged = materialize(ranged)
     groups = list(group_by)
     totals = ranged.groupBy(_PART, *groups).agg(*[F.sum(v).alias(v) for v in value_names.values()])

@@ -56,3 +56,17 @@ def test_equal_count_bins_sizes(spark):
         assert got == want
     sizes = spark.range(1, 4315).withColumn("b", equal_count_bin(F.col("id"), F.lit(4314), 10)).groupBy("b").count()
     assert [r["count"] for r in sizes.orderBy("b").collect()] == [432, 431, 431, 432, 431, 431, 432, 431, 431, 432]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_ranks_hold_when_range_partitions_are_merged(spark, adaptive):
+    df, pdf = frame(spark, n=3000, parts=5)
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        got = {r["key"]: r["rank"] for r in row_numbers(df, [("value", True), ("key", True)], "rank").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    want = pdf.sort_values(["value", "key"]).reset_index(drop=True)
+    assert got == {k: i + 1 for i, k in enumerate(want["key"])}
