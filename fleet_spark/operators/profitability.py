@@ -137,6 +137,19 @@ def summarize_by_city(profit: DataFrame) -> DataFrame:
     return agg.orderBy(F.col("avg_est_profit").asc_nulls_last(), "city_id")
 
 
+def segment_profit_by_month(profit: DataFrame) -> DataFrame:
+    """Mean capped cost, revenue and profit per benchmarked segment and month, in month order."""
+    rows = profit.where(F.col("est_monthly_revenue").isNotNull())
+    m = _capped_means(rows)
+    agg = rows.groupBy("segment", "month").agg(
+        F.count_distinct("vehicle_id").alias("vehicle_cnt"),
+        round_half_even(m["total"], 2).alias("avg_total_cost"),
+        round_half_even(money_mean("est_monthly_revenue"), 2).alias("avg_est_revenue"),
+        round_half_even(m["profit"], 2).alias("avg_est_profit"),
+    )
+    return agg.orderBy("segment", "month")
+
+
 def cost_breakdown_by_segment(profit: DataFrame) -> DataFrame:
     """Mean monthly cost structure per benchmarked segment; avg_other = insurance + parking."""
     rows = profit.where(F.col("est_monthly_revenue").isNotNull())

@@ -173,6 +173,20 @@ ORDER BY segment
 """
 
 
+def segment_profit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend of mean capped cost, revenue and profit per benchmarked segment."""
+    return prof.segment_profit_by_month(_profitability(spark, data_dir).profit)
+
+
+SEGMENT_PROFIT_BY_MONTH_SQL = with_ctes(STORE_CTES, CAPPED_CTES) + f"""
+SELECT segment, month, count(DISTINCT vehicle_id) AS vehicle_cnt,
+  {r_even(capped_mean("total"), 2)} AS avg_total_cost,
+  {r_even(money_mean("est_monthly_revenue"), 2)} AS avg_est_revenue,
+  {r_even(capped_mean("profit"), 2)} AS avg_est_profit
+FROM profit_estimate WHERE est_monthly_revenue IS NOT NULL GROUP BY segment, month ORDER BY segment, month
+"""
+
+
 def raw_cost_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncapped mean monthly cost per segment value, for audit against the capped figures."""
     return prof.raw_cost_by_segment(_profitability(spark, data_dir).tco)

@@ -63,6 +63,7 @@ PAIRS = {
     "rental_activity_ingest": (jobs.rental_activity_ingest, jobs.RENTAL_ACTIVITY_INGEST_SQL),
     "result_csv_roundtrip": (jobs.result_csv_roundtrip, jobs.RESULT_CSV_ROUNDTRIP_SQL),
     "rental_delay_profile": (market.rental_delay_profile, market.RENTAL_DELAY_PROFILE_SQL),
+    "segment_profit_by_month": (profitability.segment_profit_by_month, profitability.SEGMENT_PROFIT_BY_MONTH_SQL),
 }
 
 
