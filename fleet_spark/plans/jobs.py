@@ -94,7 +94,7 @@ def run_profitability(spark: SparkSession, store_dir: str, out_dir: str, cfg: Sc
     cap = prof.maintenance_cap_value(tco, cfg.maintenance_cap_quantile)
     capped = prof.apply_maintenance_cap(tco, cap)
     profit = prof.add_profit_estimate(capped, spark.table("segment_rent_benchmark"), cfg)
-    profit.write.mode("overwrite").parquet(f"{out_dir}/vehicle_month_profit")
+    profit.write.parquet(f"{out_dir}/vehicle_month_profit")
     profit = spark.read.parquet(f"{out_dir}/vehicle_month_profit")
     segments = prof.summarize_by_segment(profit)
     export.write_csv(segments, f"{out_dir}/segment_profitability")
@@ -102,7 +102,7 @@ def run_profitability(spark: SparkSession, store_dir: str, out_dir: str, cfg: Sc
     export.write_csv(prof.cost_breakdown_by_segment(profit), f"{out_dir}/segment_cost_breakdown")
     spark.createDataFrame([(float(cap) if cap is not None else None, cfg.utilization)], "maintenance_cap double, utilization double").coalesce(
         1
-    ).write.mode("overwrite").json(f"{out_dir}/profitability_parameters")
+    ).write.json(f"{out_dir}/profitability_parameters")
     return segments
 
 
@@ -126,7 +126,7 @@ def run_rent_model(spark: SparkSession, data_dir: str, out_dir: str, store_dir:
     export.write_csv(metrics, f"{out_dir}/model_metrics")
     export.write_metrics_json(metrics, f"{out_dir}/model_metrics_json")
     export.write_csv(p.importance(), f"{out_dir}/feature_importance")
-    p.predictions().write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
+    p.predictions().write.parquet(f"{out_dir}/test_predictions")
     return metrics
 
 
@@ -135,7 +135,7 @@ def run_churn_features(spark: SparkSession, store_dir: str, out_dir: str, cfg: S
     costs = read_table(spark, store_dir, "cost_monthly")
     vehicles = read_table(spark, store_dir, "vehicle_asset")
     data = churn_plans.ChurnData(spark, None, cfg, vehicle_month=costs, vehicles=vehicles)
-    data.features.write.mode("overwrite").parquet(f"{out_dir}/churn_features")
+    data.features.write.parquet(f"{out_dir}/churn_features")
     export.write_csv(churn_plans.features.describe_rfm(data.features), f"{out_dir}/rfm_describe")
     export.write_csv(churn_plans.features.churn_overview(data.features), f"{out_dir}/churn_overview")
     return data
@@ -146,7 +146,7 @@ def run_segmentation(spark: SparkSession, data: churn_plans.ChurnData, out_dir:
     from fleet_spark.operators import segmentation
 
     segments = data.segments()
-    segments.write.mode("overwrite").parquet(f"{out_dir}/vehicle_segments")
+    segments.write.parquet(f"{out_dir}/vehicle_segments")
     export.write_csv(segmentation.group_profile(data.scores, "asset_tier"), f"{out_dir}/tier_profile")
     assigned, inertia = data.kmeans
     export.write_csv(
@@ -155,7 +155,7 @@ def run_segmentation(spark: SparkSession, data: churn_plans.ChurnData, out_dir:
     )
     sil, size = segmentation.silhouette(assigned, data.cfg.silhouette_sample, data.cfg.seed)
     report = {"silhouette": None if sil is None else round(sil, 3), "sample_size": size, "inertia": round(inertia, 1)}
-    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(
         f"{out_dir}/cluster_quality"
     )
     return segments
@@ -171,7 +171,7 @@ def run_churn_models(spark: SparkSession, data: churn_plans.ChurnData, out_dir:
     export.write_csv(evaluation.decile_lift(cm.best_scores(), "churned", "churn_probability", "vehicle_id"), f"{out_dir}/decile_lift")
     export.write_csv(churn_plans.logistic_coefficients_of(cm, spark), f"{out_dir}/logistic_coefficients")
     export.write_csv(churn_plans.permutation_importance(cm, data.cfg.permutation_repeats, data.cfg.seed), f"{out_dir}/permutation_importance")
-    churn_plans.risk_list_of(cm).write.mode("overwrite").parquet(f"{out_dir}/churn_risk_list")
+    churn_plans.risk_list_of(cm).write.parquet(f"{out_dir}/churn_risk_list")
     return board
 
 
@@ -391,10 +391,16 @@ def _bind_statements():
 PROFITABILITY_JOB_SQL, RESULT_CSV_ROUNDTRIP_SQL, PRICING_FACTOR_JOB_SQL, CHURN_FEATURE_JOB_SQL = _bind_statements()
 
 
-def land_invoices(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Lands the raw invoice lines as the typed invoice table (each invoice once), replacing any previous one."""
-    assets.normalize_invoices(read_invoices(spark, data_dir)).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def land_invoices(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
+    """Lands the raw invoice lines as the typed invoice table (each invoice once).
+
+    The table is versioned: the new version replaces any previous one for readers, and the
+    previous files are kept.
+    """
+    from fleet_spark.sources.versions import read_version, write_version
+
+    write_version(assets.normalize_invoices(read_invoices(spark, data_dir)), table_root)
+    return read_version(spark, table_root)
 
 
 def invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

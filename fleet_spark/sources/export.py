@@ -12,8 +12,11 @@ WRITE_OPTIONS = dict(CSV_OPTIONS, emptyValue='""')
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """One CSV file with a header row; text is quoted as needed and nulls stay empty."""
-    df.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """One CSV file with a header row; text is quoted as needed and nulls stay empty.
+
+    The folder must not exist yet: an export never replaces earlier files.
+    """
+    df.coalesce(1).write.options(**WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -45,7 +48,7 @@ def write_metrics_json(metrics: DataFrame, path: str, key: str = "model") -> str
     )
     inner = long.groupBy("metric").agg(F.map_from_entries(F.collect_list(F.struct(key, "value"))).alias("by_model"))
     doc = inner.agg(F.map_from_entries(F.collect_list(F.struct("metric", "by_model"))).alias("doc"))
-    doc.select(F.to_json("doc").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    doc.select(F.to_json("doc").alias("value")).coalesce(1).write.text(path)
     return path
 
 

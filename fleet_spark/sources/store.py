@@ -1,6 +1,7 @@
-"""The fleet store: one Parquet dataset per derived table under a store folder.
+"""The fleet store: one versioned Parquet table per derived table under a store folder.
 
-Writing replaces the previous table (a rerun never appends), and every stored row
+Writing a table makes a new version that replaces the previous one for every reader (a
+rerun never appends), while the older versions stay on storage untouched. Every stored row
 carries a constant ``data_source`` tag naming where it came from.
 """
 
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_spark.sources.versions import read_version, write_version
+
 STORE_TABLES = (
     "vehicle_asset",
     "cost_monthly",
@@ -37,15 +40,13 @@ def table_location(store_dir: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, store_dir: str, name: str, tag: str | None = None) -> str:
-    """Replaces stored table ``name`` with ``df`` plus its constant source tag."""
+    """Replaces stored table ``name`` with ``df`` plus its constant source tag (as a new version)."""
     tagged = df.withColumn("data_source", F.lit(tag if tag is not None else SOURCE_TAGS.get(name, name)))
-    path = table_location(store_dir, name)
-    tagged.write.mode("overwrite").parquet(path)
-    return path
+    return write_version(tagged, table_location(store_dir, name))
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str, with_tag: bool = False) -> DataFrame:
-    df = spark.read.parquet(table_location(store_dir, name))
+    df = read_version(spark, table_location(store_dir, name))
     return df if with_tag else df.drop("data_source")
 
 
