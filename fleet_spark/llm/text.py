@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 CHUNK = 1 << 17  # bytes hashed at a time, so that working arrays stay in the processor's cache
 SLICE = 4 << 20  # bytes of text that one call of an operator's function gets, unless one text is longer
@@ -104,6 +105,7 @@ def annotated(
     )
     schema = T.StructType([T.StructField("row", kept.schema), *[T.StructField(n, t) for n, t in fields.items()]])
     place = keep.index(text) if inner else None
+    types = [to_arrow_type(t) for t in fields.values()]
 
     def run(batches):
         function = work()
@@ -112,7 +114,7 @@ def annotated(
             data, offsets = utf8(rows.field(place) if inner else batch.column(1))
             for i, j in slices(offsets):
                 part = function(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in part]
+                arrays = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(part, types)]
                 yield pa.RecordBatch.from_arrays([rows.slice(i, j - i), *arrays], ["row", *fields])
 
     return packed.mapInArrow(run, schema)
