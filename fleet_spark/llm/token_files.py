@@ -8,18 +8,22 @@ ids before it there, so any document can be found and unpacked without reading t
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleet_spark.session import scratch_path
 
-BLOCK_IDS = 1 << 18
-TEXTS_AT_ONCE = 1 << 18  # characters per call of the tokenizer, whose results take far more memory than ids
+TEXTS_AT_ONCE = 1 << 20  # characters tokenized at a time
+KNOWN_WORDS = 1 << 20  # words whose ids a task remembers
 
 SCHEMA = "part long, block long, before long, bits int, keys array<long>, counts array<long>, ids binary"
 
@@ -39,8 +43,55 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return np.packbits(wide, axis=1).view(">u4").ravel().astype(np.uint32)
 
 
+class Encoder:
+    """Ids of whole texts, each followed by ``end``.
+
+    A byte-level tokenizer never joins letters across a single space, so a text's ids are those of
+    its words with the space before each. Every distinct word is given to the tokenizer once. Other
+    tokenizers get whole texts.
+    """
+
+    def __init__(self, model: str, end: int):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        parts = json.loads(model)
+        by_word = (parts.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not parts.get("normalizer")
+        self.cut = re.compile(r"(?<=\S) (?=\S)" if by_word else r"(?!)")
+        self.tokenizer, self.end = Tokenizer.from_str(model), end
+        self.bits = max(int(max(self.tokenizer.get_vocab_size() - 1, end)).bit_length(), 1)
+        self.clear()
+
+    def clear(self) -> None:
+        self.first, self.later = {}, {}  # words at the start of a text, and after a space
+        self.ids, self.starts = array("I", [self.end]), array("q", [0, 1])
+
+    def learn(self, known: dict[str, int], new: list[str], before: str) -> None:
+        for word, e in zip(new, self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)):
+            known[word] = len(self.starts) - 1
+            self.ids.extend(e.ids)
+            self.starts.append(len(self.ids))
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end and the number of each one's."""
+        if len(self.starts) > KNOWN_WORDS:
+            self.clear()
+        cut = [self.cut.split(t) for t in texts]
+        self.learn(self.first, list({c[0] for c in cut} - self.first.keys()), "")
+        self.learn(self.later, list({w for c in cut for w in c[1:]} - self.later.keys()), " ")
+        rows, later = [], self.later.__getitem__
+        for c in cut:
+            rows += [self.first[c[0]], *map(later, c[1:]), 0]
+        rows = np.array(rows)
+        ids, starts = np.array(self.ids, np.uint32), np.array(self.starts)
+        size = starts[rows + 1] - starts[rows]
+        ends = np.cumsum(size)
+        flat = ids[np.arange(ends[-1]) + np.repeat(starts[rows] - ends + size, size)]
+        return flat, np.diff(ends[np.cumsum([len(c) + 1 for c in cut]) - 1], prepend=0)
+
+
 def write_tokens(
-    df: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id", text: str = "text", block_ids: int = BLOCK_IDS
+    df: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id", text: str = "text"
 ) -> None:
     """Writes the ids of every text plus ``end`` to a new file set at ``path``, in ascending order of keys.
 
@@ -52,44 +103,23 @@ def write_tokens(
 
     def encode(batches):
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        t = Tokenizer.from_str(model.value)
-        bits = max(int(max(t.get_vocab_size() - 1, end)).bit_length(), 1)
-        part, block, before = TaskContext.get().partitionId(), 0, 0
-        keys, ids = [], []
-
-        def packed():
-            nonlocal block, before
-            counts, flat = [len(x) for x in ids], np.concatenate(ids)
-            row = [part, block, before, bits, list(keys), counts, pack(flat, bits)]
-            block, before = block + 1, before + len(flat)
-            keys.clear(), ids.clear()
-            return pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
-
-        names = [x.split()[0] for x in SCHEMA.split(", ")]
-        longs = pa.list_(pa.int64())
-        schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.int64(), pa.int32(), longs, longs, pa.binary()])))
-        held = 0
+        encoder, part, block, before = Encoder(model.value, end), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            waiting, size = [], 0
-            for i, (k, value) in enumerate(zip(batch.column(0), batch.column(1))):
-                waiting.append((k.as_py(), value.as_py() or ""))
-                size += len(waiting[-1][1])
-                if size < TEXTS_AT_ONCE and i + 1 < len(batch):
-                    continue
-                for (name, _), e in zip(waiting, t.encode_batch_fast([x for _, x in waiting], add_special_tokens=False)):
-                    keys.append(name)
-                    ids.append(np.array([*e.ids, end], np.uint32))
-                    held += len(ids[-1])
-                    if held >= block_ids:
-                        yield packed()
-                        held = 0
-                waiting, size = [], 0
-        if keys:
-            yield packed()
-
+            texts = batch.column(1).fill_null("")
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+            i = 0
+            while i < len(texts):
+                done = sizes[i - 1] if i else 0
+                j = max(i + 1, int(np.searchsorted(sizes, done + TEXTS_AT_ONCE, "right")))
+                ids, counts = encoder(texts.slice(i, j - i).to_pylist())
+                columns = [[part], [block], [before], [encoder.bits], [batch.column(0).slice(i, j - i).to_pylist()], [counts], [pack(ids, encoder.bits)]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                i, block, before = j, block + 1, before + len(ids)
+
+    longs = pa.list_(pa.int64())
+    names = [x.split()[0] for x in SCHEMA.split(", ")]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), longs, longs, pa.binary()]
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     ordered = rows.repartitionByRange(F.col("key").asc_nulls_first()).sortWithinPartitions(F.col("key").asc_nulls_first())
     ordered.mapInArrow(encode, SCHEMA).write.parquet(path)
