@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_spark.llm.blocks import paired_parts
 from fleet_spark.llm.components import components, forest
 from fleet_spark.operators.ranking import materialize
 
@@ -161,12 +162,7 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     entries = distinct.select("id", "label", "copies", "unit").mapInArrow(_entries, schema)
     entries = materialize(entries).withColumn("bucket", F.explode(F.array_distinct("codes")))
     place = ["label", "width", "bucket"]
-    full = entries.groupBy(place).count().where("count > 1")
-    entries = entries.join(full, place).withColumn("parts", F.ceil(F.col("count") / BLOCK).cast("int"))
-    entries = entries.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    met = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        *place, F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "id", "copies", "unit", "codes"
-    )
+    met = paired_parts(entries, place, "id", BLOCK)
     cells = 1 + met.count() // CELL
     met = met.withColumn("block", F.xxhash64(*place, "one", "two"))
     found = met.groupBy(F.pmod("block", F.lit(cells))).applyInArrow(_compare(threshold), "id long, links long, other long")
