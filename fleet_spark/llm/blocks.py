@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,19 @@ def paired_parts(entries: DataFrame, group: list[str], member: str, size: int) -
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = met.withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other"))
     return met.drop("members", "parts", "other")
+
+
+def cells(met: DataFrame, block: list[str], rows: int = 10_000):
+    """Groups that hold whole blocks and about ``rows`` rows each, so that small blocks don't cost a call each."""
+    return met.groupBy(F.pmod(F.xxhash64(*block), F.lit(1 + met.count() // rows)))
+
+
+def block_edges(table: pa.Table, block: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """The rows of a cell with those of each block together, and where each block begins (one more at the end)."""
+    table = table.sort_by([(c, "ascending") for c in block]).combine_chunks()
+    new = np.zeros(max(len(table) - 1, 0), bool)
+    for c in block:
+        values = table[c].combine_chunks()
+        values = (values.dictionary_encode().indices if pa.types.is_string(values.type) else values).to_numpy()
+        new |= values[1:] != values[:-1]
+    return table, np.concatenate([[0], 1 + np.flatnonzero(new), [len(table)]])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleet_spark.llm.blocks import paired_parts
+from fleet_spark.llm.blocks import block_edges, cells, paired_parts
 from fleet_spark.llm.components import components
 from fleet_spark.llm.text import VISIBLE, annotated, mixed, words
 from fleet_spark.operators.ranking import materialize
@@ -32,6 +32,7 @@ BANDS, ROWS = 40, 3
 GROUPS = 64
 FAN = 16
 BLOCK = 4096
+IN_BLOCK = ["band", "cell", "one", "two"]
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,20 +125,24 @@ class CountTree:
 
 def _searched(percent: int):
     def search(table):
-        table = table.combine_chunks()
-        ids, root, part = (table[c].to_numpy() for c in ("id", "root", "part"))
-        one, two = table["one"][0].as_py(), table["two"][0].as_py()
+        table, edges = block_edges(table, IN_BLOCK)
+        ids, root, part, one, two = (table[c].to_numpy() for c in ("id", "root", "part", "one", "two"))
         counts = np.stack(table["counts"].to_numpy())
-        left, right = np.flatnonzero(part == one), np.flatnonzero(part == two)
         pairs = [np.zeros((2, 0), np.int64)]
-        if len(left) and len(right):
-            tree = CountTree(counts[right])
-            for i in left:
-                near = right[tree.search(counts[i], percent)]
-                near = near[root[near] != root[i]]
-                pairs.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
-        a, b = np.concatenate(pairs, axis=1)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        for i, j in zip(edges[:-1], edges[1:]):
+            left, right = (i + np.flatnonzero(part[i:j] == side) for side in (one[i], two[i]))
+            # a pair between components has a member outside the largest one, and that member is searched for
+            names, often = np.unique(root[i:j], return_counts=True)
+            largest = names[np.argmax(often)]
+            for rows, others in ((left, right), (right, left))[: 1 + (one[i] != two[i])]:
+                rows = rows[root[rows] != largest]
+                tree = CountTree(counts[others]) if len(rows) and len(others) else None
+                for row in rows if tree else []:
+                    near = others[tree.search(counts[row], percent)]
+                    near = near[root[near] != root[row]]
+                    pairs.append(np.stack([np.full(len(near), ids[row]), ids[near]]))
+        a, b = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
+        return pa.table({"a": a, "b": b})
 
     return search
 
@@ -154,8 +159,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
     signed = materialize(annotated(docs, "body", fields, lambda: _signatures(n), ["id"]).select("row.id", *fields))
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("keys").alias("keys"))
     entries = materialize(classes.where("id is not null").select("id", F.posexplode("keys").alias("band", "cell")))
-    cells = entries.groupBy("band", "cell").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = materialize(entries.join(cells, ["band", "cell"]))
+    firsts = entries.groupBy("band", "cell").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    shared = materialize(entries.join(firsts, ["band", "cell"]))
     wanted = shared.select("id").distinct()
     fields = {"set": T.BinaryType(), "counts": T.ArrayType(T.IntegerType())}
     sets = materialize(annotated(docs.join(wanted, "id"), "body", fields, lambda: _sets(n), ["id"]).select("row.id", *fields))
@@ -170,7 +175,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
     open_cells = known.groupBy("band", "cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = known.join(open_cells.select("band", "cell"), ["band", "cell"]).select("band", "cell", "id", "root")
     met = paired_parts(left, ["band", "cell"], "id", BLOCK).join(sets.select("id", "counts"), "id")
-    found = met.groupBy("band", "cell", "one", "two").applyInArrow(_searched(percent), "a long, b long")
+    found = cells(met, IN_BLOCK).applyInArrow(_searched(percent), "a long, b long")
     roots = components(links.unionByName(verified(found)))
     members = classes.select("digest", F.col("id").alias("first")).join(roots.withColumnRenamed("node", "first"), "first", "left")
     return signed.join(members, "digest", "left").select("id", "size", F.coalesce("root", "first", "id").alias("component"))

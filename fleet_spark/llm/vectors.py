@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_spark.llm.blocks import paired_parts
+from fleet_spark.llm.blocks import block_edges, cells, paired_parts
 from fleet_spark.llm.components import components, forest
 from fleet_spark.operators.ranking import materialize
 
 TABLES = 10
 PROBES = 3
 BLOCK = 2048
-CELL = 10000  # rows whose blocks one call compares, about
+IN_BLOCK = ["label", "width", "bucket", "one", "two"]
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -119,13 +119,10 @@ def _linked(units, codes, left, right, bucket: int, threshold: float):
 
 def _compare(threshold: float):
     def blocks(table):
-        """Compares the vectors of each block of one cell; rows of a block stand together after sorting."""
-        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("block", "bucket", "one", "two", "width", "label")])
+        """Compares the vectors of each block of one cell."""
+        table, edges = block_edges(table, IN_BLOCK)
         ids, copies, part, bucket, one, two = (table[c].to_numpy() for c in ("id", "copies", "part", "bucket", "one", "two"))
         codes = np.stack(table["codes"].to_numpy())
-        names = table["label"].dictionary_encode().combine_chunks().indices.to_numpy()
-        block = np.stack([bucket, one, two, table["width"].to_numpy(), names])
-        edges = np.concatenate([[0], 1 + np.flatnonzero((block[:, 1:] != block[:, :-1]).any(axis=0)), [len(ids)]])
         links, pairs = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
         vectors = table["unit"].to_numpy()
         for i, j in zip(edges[:-1], edges[1:]):
@@ -163,9 +160,7 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     entries = materialize(entries).withColumn("bucket", F.explode(F.array_distinct("codes")))
     place = ["label", "width", "bucket"]
     met = paired_parts(entries, place, "id", BLOCK)
-    cells = 1 + met.count() // CELL
-    met = met.withColumn("block", F.xxhash64(*place, "one", "two"))
-    found = met.groupBy(F.pmod("block", F.lit(cells))).applyInArrow(_compare(threshold), "id long, links long, other long")
+    found = cells(met, IN_BLOCK).applyInArrow(_compare(threshold), "id long, links long, other long")
     found = materialize(found)
     roots = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
