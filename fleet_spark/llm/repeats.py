@@ -29,6 +29,7 @@ from fleet_spark.operators.ranking import materialize
 LENGTH = 200
 GRAM = 48
 BLOCK = 4096  # different segments of one anchor that are searched at a time
+CELL = 2000  # segments per suffix array; larger ones no longer fit the cache
 PACKED = 7  # bytes that the first sort compares
 
 _PLACE = np.uint64((1 << 28) - 1)
@@ -85,7 +86,7 @@ def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(PACKED):
         key = (key << 9) | np.where(ended, 0, padded[k : k + n])
         ended |= padded[k : k + n] == 0
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.ones(n, bool)
     new[1:] = (key[order[1:]] != key[order[:-1]]) | ended[order[1:]]
     first, size = new.copy(), PACKED
@@ -96,7 +97,7 @@ def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if size >= LENGTH or new.all():
             return order, first
         key = rank[:n] * (n + 1) + rank[np.minimum(np.arange(n) + size, n)]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new[1:] = key[order[1:]] != key[order[:-1]]
         size *= 2
 
@@ -178,7 +179,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     pieces = kinds.join(mixed_up, "anchor").groupBy("at.id").agg(F.collect_list(F.struct(*segment, "at.start", "at.run")).alias("pieces"))
     texts = materialize(docs.join(pieces, "id").select("id", "text", "pieces").mapInArrow(_cut, "anchor long, content long, bytes binary"))
     met = paired_parts(texts, ["anchor"], "content", BLOCK)
-    parts = cells(met, ["anchor", "one", "two"], 4 * BLOCK).applyInArrow(_search, "anchor long, content long, a long, b long")
+    parts = cells(met, ["anchor", "one", "two"], CELL).applyInArrow(_search, "anchor long, content long, a long, b long")
     whole = kinds.where("n > 1").select(*segment, F.lit(0).cast("long").alias("a"), F.col("at.run").alias("b"))
     repeated = parts.join(kinds.where("n > 1"), segment, "left_anti").unionByName(whole)
     repeated = repeated.groupBy(*segment).agg(F.collect_set(F.struct("a", "b")).alias("ranges"))
