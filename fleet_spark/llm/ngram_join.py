@@ -29,7 +29,7 @@ from fleet_spark.llm.text import VISIBLE, annotated, mixed, words
 from fleet_spark.operators.ranking import materialize
 
 BANDS, ROWS = 40, 3
-GROUPS = 64
+GROUPS = 256
 FAN = 16
 BLOCK = 4096
 IN_BLOCK = ["band", "cell", "one", "two"]
@@ -78,7 +78,7 @@ def _sets(n: int):
     def build(data, offsets):
         sets, first = ngram_sets(data, offsets, n)
         rows = [sets[a:b] for a, b in zip(first[:-1], first[1:])]
-        counts = [np.bincount((r >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for r in rows]
+        counts = [np.bincount((r >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.uint16).tobytes() for r in rows]
         return [[r.tobytes() for r in rows], counts]
 
     return build
@@ -101,7 +101,7 @@ class CountTree:
     """R-tree of count vectors. Nodes hold the largest count of each group and the smallest set size below them."""
 
     def __init__(self, counts: np.ndarray):
-        size = counts.sum(axis=1)
+        size = counts.sum(axis=1, dtype=np.int64)
         self.order = np.lexsort((*counts.T[:4], size))  # neighbours have like sizes, then like counts
         top, small = counts[self.order], size[self.order]
         self.levels = [(top, small)]
@@ -112,9 +112,9 @@ class CountTree:
 
     def search(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Points whose bound allows the wanted similarity with ``query``: overlap / union >= percent / 100."""
-        size, nodes = query.sum(), np.arange(len(self.levels[-1][0]))
+        size, nodes = query.sum(dtype=np.int64), np.arange(len(self.levels[-1][0]))
         for level, (top, small) in reversed(list(enumerate(self.levels))):
-            bound = np.minimum(top[nodes], query).sum(axis=1)
+            bound = np.minimum(top[nodes], query).sum(axis=1, dtype=np.int64)
             nodes = nodes[(100 + percent) * bound >= percent * (size + small[nodes])]
             if level:
                 below = len(self.levels[level - 1][0])
@@ -127,7 +127,7 @@ def _searched(percent: int):
     def search(table):
         table, edges = block_edges(table, IN_BLOCK)
         ids, root, part, one, two = (table[c].to_numpy() for c in ("id", "root", "part", "one", "two"))
-        counts = np.stack(table["counts"].to_numpy())
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
         pairs = [np.zeros((2, 0), np.int64)]
         for i, j in zip(edges[:-1], edges[1:]):
             left, right = (i + np.flatnonzero(part[i:j] == side) for side in (one[i], two[i]))
@@ -162,7 +162,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
     firsts = entries.groupBy("band", "cell").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = materialize(entries.join(firsts, ["band", "cell"]))
     wanted = shared.select("id").distinct()
-    fields = {"set": T.BinaryType(), "counts": T.ArrayType(T.IntegerType())}
+    fields = {"set": T.BinaryType(), "counts": T.BinaryType()}
     sets = materialize(annotated(docs.join(wanted, "id"), "body", fields, lambda: _sets(n), ["id"]).select("row.id", *fields))
 
     def verified(pairs: DataFrame) -> DataFrame:
