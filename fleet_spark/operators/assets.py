@@ -146,6 +146,24 @@ def cost_monthly(
     )
 
 
+def city_factor_rollup(invoices: DataFrame) -> DataFrame:
+    """Per city over all its dated lines: distinct vehicles, mean invoice line, and fleet size against the mean city."""
+    lines = distinct_invoices(invoices.select("invoice_id", "CARID", "CityID", "InvoiceDate", "GrandTotal"))
+    per = lines.where("CityID is not null and InvoiceDate is not null").groupBy(F.col("CityID").alias("city_id")).agg(
+        F.count_distinct("CARID").alias("fleet_size"),
+        F.sum(_cents(F.col("GrandTotal"))).alias("_cents"),
+        F.count("GrandTotal").alias("_priced"),
+    )
+    out = per.crossJoin(F.broadcast(per.agg(F.avg("fleet_size").alias("_mean_fleet"))))
+    mean_line = F.try_divide(F.col("_cents").cast("double"), F.col("_priced")) / F.lit(100.0)
+    return out.select(
+        "city_id",
+        "fleet_size",
+        round_exact(mean_line, 2).alias("avg_maintenance"),
+        round_exact(F.col("fleet_size") / F.col("_mean_fleet"), 3).alias("demand_index"),
+    )
+
+
 def city_factor(invoices: DataFrame, monthly_rent: DataFrame) -> DataFrame:
     """Per city and month: distinct vehicles, mean invoice line, market rent and demand index.
 

@@ -8,10 +8,8 @@ single task, so it cannot rank a fleet-sized table. Instead:
   counts each partition, and adds the prefix offsets of earlier partitions to a
   per-partition running sum. The sort key must end in a unique column so a
   heavily repeated value still spreads over many partitions.
-* ``exact_quantiles`` finds the order statistics around each quantile with an
-  approximate quantile bracket, then counts the distinct values inside the
-  bracket; only a bounded bracket is ever gathered, and only scalars come back
-  to the driver.
+* ``exact_quantiles`` counts rows per distinct value and runs those counts through
+  ``cumulative_sums``; only scalars come back to the driver.
 """
 
 from __future__ import annotations
@@ -102,61 +100,21 @@ def equal_count_bin(rank, n, bins: int) -> Column:
     return F.when(nn <= 1, F.lit(1)).otherwise(b).cast("int")
 
 
-def _band_ranks(x: DataFrame, lo, hi, below: int, ks: Sequence[int]) -> dict[int, float]:
-    """Values at 0-based ranks ``ks`` when all of them fall inside [lo, hi] and ``below`` rows lie under lo."""
-    band = x if lo is None else x.where((F.col("x") >= lo) & (F.col("x") <= hi))
-    distinct = band.groupBy("x").agg(F.count(F.lit(1)).alias("cnt"))
-    # one row per distinct value inside the band; the band is bounded by the sketch accuracy
-    upto_w = Window.partitionBy(F.lit(0)).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = distinct.withColumn("cum", F.sum("cnt").over(upto_w))
-    row = cum.agg(*[F.min(F.when(F.col("cum") > F.lit(k - below), F.col("x"))).alias(f"k{i}") for i, k in enumerate(ks)]).first()
-    return {k: row[f"k{i}"] for i, k in enumerate(ks)}
-
-
-def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float], accuracy: int = 10000, small: int = 200000
-) -> list:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list:
     """Exact quantiles with linear interpolation at 0-based position p*(n-1); nulls skipped.
 
-    Up to ``small`` values are ranked directly over their distinct values. Beyond that, an
-    approximate sketch brackets each needed order statistic, one counting pass checks that
-    the bracket holds it (widening it otherwise), and only the values inside the bracket are
-    ranked. Returns Python floats, None when the column has no value.
+    Rows are counted per distinct value and the counts summed in order of the values, so a value
+    holds the ranks below its running count. Returns Python floats, None when the column has no value.
     """
-    x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    n = x.count()
-    if n == 0:
+    counts = df.select(F.col(column).cast("double").alias("x")).where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("rows"))
+    upto = materialize(cumulative_sums(counts, [("x", True)], {"upto": F.col("rows")}))
+    n = upto.agg(F.max("upto")).first()[0]
+    if n is None:
         return [None for _ in probs]
     positions = [(n - 1) * float(p) for p in probs]
     ks = sorted({math.floor(pos) for pos in positions} | {math.ceil(pos) for pos in positions})
-    values: dict[int, float] = {}
-    if n <= small:
-        values = _band_ranks(x, None, None, 0, ks)
-    else:
-        accuracy = int(min(max(accuracy, n // 100000), 1000000))
-        margin = 2.0 / accuracy
-        pending = list(ks)
-        while pending:
-            lo_p = [max(0.0, k / (n - 1) - margin) for k in pending]
-            hi_p = [min(1.0, k / (n - 1) + margin) for k in pending]
-            sketch = x.agg(F.percentile_approx("x", lo_p + hi_p, accuracy)).first()[0]
-            los, his = sketch[: len(pending)], sketch[len(pending) :]
-            checks = x.agg(
-                *[F.count_if(F.col("x") < lo).alias(f"lt{i}") for i, lo in enumerate(los)],
-                *[F.count_if(F.col("x") <= hi).alias(f"le{i}") for i, hi in enumerate(his)],
-            ).first()
-            retry = []
-            for i, k in enumerate(pending):
-                below, upto = checks[f"lt{i}"], checks[f"le{i}"]
-                if below <= k < upto:
-                    values.update(_band_ranks(x, los[i], his[i], below, [k]))
-                else:
-                    retry.append(k)
-            pending = retry
-            margin *= 8
-            if margin >= 1.0 and pending:
-                values.update(_band_ranks(x, None, None, 0, pending))
-                pending = []
+    found = upto.agg(*[F.min(F.when(F.col("upto") > k, F.col("x"))).alias(f"k{k}") for k in ks]).first()
+    values = {k: found[f"k{k}"] for k in ks}
     out = []
     for pos in positions:
         k0, k1 = math.floor(pos), math.ceil(pos)

@@ -13,6 +13,7 @@ from fleet_spark.operators import assets, evaluation, features, modeling, segmen
 from fleet_spark.operators.ranking import materialize, row_numbers
 from fleet_spark.plans.sqltext import STORE_CTES, money_mean, r_even, r_exact, with_ctes
 from fleet_spark.plans.store import FleetInputs
+from fleet_spark.sources.tables import INVOICES, input_version, table_path
 
 MODELS = ("Logistic", "RandomForest", "GradientBoosting")
 
@@ -383,7 +384,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of model-ready vehicles that keeps the churn mix."""
-    return churn_models(spark, data_dir).split.select("vehicle_id", "churned", "is_test")
+    return churn_split(churn_data(spark, data_dir)).select("vehicle_id", "churned", "is_test")
 
 
 def churn_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,22 +426,32 @@ FROM m
 _DATA_CACHE: dict = {}
 
 
+def _input_key(spark: SparkSession, data_dir: str, cfg: Scenario) -> tuple:
+    """Names one input: an application, the invoice files as they are now, and the scenario."""
+    files = input_version(spark, table_path(data_dir, INVOICES))
+    return spark.sparkContext.applicationId, data_dir, files, repr(cfg)
+
+
 def churn_data(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) -> ChurnData:
-    """Churn features of a data folder, materialised once per Spark application."""
-    key = (spark.sparkContext.applicationId, data_dir, repr(cfg))
+    """Churn features of a data folder, materialised once for each state of its invoice files."""
+    key = _input_key(spark, data_dir, cfg)
     if key not in _DATA_CACHE:
         _DATA_CACHE[key] = ChurnData(spark, data_dir, cfg)
     return _DATA_CACHE[key]
 
 
+def churn_split(data: ChurnData) -> DataFrame:
+    """Model-ready vehicles with ``is_test``; no model is needed for it."""
+    return modeling.seeded_split(data.model_ready(), "vehicle_id", data.cfg.test_share, data.cfg.seed, label="churned")
+
+
 class ChurnModels:
     """One stratified split and the six fitted churn models, with their test-set scores."""
 
     def __init__(self, data: ChurnData):
         self.data = data
         cfg = data.cfg
-        prepared = data.model_ready()
-        self.split = materialize(modeling.seeded_split(prepared, "vehicle_id", cfg.test_share, cfg.seed, label="churned"))
+        self.split = materialize(churn_split(data))
         self.train = self.split.where(~F.col("is_test")).withColumn("label", F.col("churned").cast("double"))
         self.test = self.split.where(F.col("is_test")).withColumn("label", F.col("churned").cast("double"))
         self.specs = {
@@ -491,8 +502,8 @@ _MODEL_CACHE: dict = {}
 
 
 def churn_models(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) -> ChurnModels:
-    """Fitted churn models of a data folder, fitted once per Spark application."""
-    key = (spark.sparkContext.applicationId, data_dir, repr(cfg))
+    """Fitted churn models of a data folder, fitted once for each state of its invoice files."""
+    key = _input_key(spark, data_dir, cfg)
     if key not in _MODEL_CACHE:
         _MODEL_CACHE[key] = ChurnModels(churn_data(spark, data_dir, cfg))
     return _MODEL_CACHE[key]

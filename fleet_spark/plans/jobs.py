@@ -83,14 +83,12 @@ def load_store(
     return quality.table_counts({n: read_table(spark, store_dir, n) for n in STORE_TABLES})
 
 
-def stored(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, store_dir, n) for n in STORE_TABLES}
-
-
 def run_profitability(spark: SparkSession, store_dir: str, out_dir: str, cfg: Scenario = DEFAULT) -> DataFrame:
     """Capped TCO, profit and the three summaries from the store; returns the segment table."""
     register_views(spark, store_dir)
-    tco = materialize(spark.sql("SELECT * FROM v_vehicle_monthly_tco"))
+    costs = prof.monthly_tco(spark.table("cost_monthly"), spark.table("vehicle_asset"))
+    costs.createOrReplaceTempView("fleet_month_cost")
+    tco = materialize(costs)
     cap = prof.maintenance_cap_value(tco, cfg.maintenance_cap_quantile)
     capped = prof.apply_maintenance_cap(tco, cap)
     profit = prof.add_profit_estimate(capped, spark.table("segment_rent_benchmark"), cfg)
@@ -265,6 +263,9 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps.append(("segmentation", f"{root}/segmentation", segs.count()))
     board = run_churn_models(spark, data, f"{root}/churn_models")
     steps.append(("churn_models", f"{root}/churn_models", board.count()))
+    for name, brief in (("profitability_brief", profitability_brief), ("churn_risk_brief", churn_plans.churn_risk_brief)):
+        brief(spark, data_dir).write.parquet(f"{root}/{name}")
+        steps.append((name, f"{root}/{name}", spark.read.parquet(f"{root}/{name}").count()))
     return spark.createDataFrame(
         [(i + 1, n, p, int(r)) for i, (n, p, r) in enumerate(steps)], "step int, job string, output string, rows bigint"
     )

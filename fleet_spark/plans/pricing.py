@@ -9,16 +9,18 @@ from fleet_spark.config import DEFAULT, EQUIPMENT_FLAGS, RENT_CATEGORICALS, RENT
 from fleet_spark.operators import evaluation, modeling, pricing
 from fleet_spark.operators.ranking import materialize
 from fleet_spark.plans.sqltext import r_even, r_exact
+from fleet_spark.sources.store import read_table
 from fleet_spark.sources.tables import LISTINGS, path_exists, read_listings, table_path
 
 
 def choose_listing_source(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The raw listing export when it exists (with equipment flags), else the stored listing table."""
+    """The raw listing export when it exists (with equipment flags), else the stored listing table.
+
+    The store is ``store_dir``, or the folder ``store`` beside the raw inputs.
+    """
     if path_exists(spark, table_path(data_dir, LISTINGS)):
         return read_listings(spark, data_dir)
-    if store_dir is None:
-        raise FileNotFoundError(f"no listing export in {data_dir} and no store given")
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/getaround_pricing").drop("data_source")
+    return read_table(spark, store_dir or f"{data_dir.rstrip('/')}/store", "getaround_pricing")
 
 
 class Pricing:

@@ -117,6 +117,22 @@ city_factor AS (
 CITY_FACTOR_SQL = with_ctes(STORE_CTES, CITY_FACTOR_CTES) + "SELECT * FROM city_factor"
 
 
+def city_factor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per city over all months: fleet size, mean invoice line and demand index."""
+    return assets.city_factor_rollup(FleetInputs(spark, data_dir).invoices)
+
+
+CITY_FACTOR_ROLLUP_SQL = with_ctes(STORE_CTES) + f"""
+SELECT city_id, fleet_size, {r_exact("CAST(cents AS DOUBLE) / nullif(priced, 0) / 100.0", 2)} AS avg_maintenance,
+  {r_exact("fleet_size / avg(fleet_size) OVER ()", 3)} AS demand_index
+FROM (
+  SELECT CityID AS city_id, count(DISTINCT CARID) AS fleet_size, count(GrandTotal) AS priced,
+    sum(CAST(round(GrandTotal * 100.0) AS BIGINT)) AS cents
+  FROM inv WHERE CityID IS NOT NULL AND InvoiceDate IS NOT NULL GROUP BY 1
+)
+"""
+
+
 def disposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles treated as disposed: last invoice before the cutoff, with residual value."""
     f = FleetInputs(spark, data_dir)

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": ""}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",  # text keeps its blanks
+    "ignoreTrailingWhiteSpace": "false",
+}
 # an empty string is written quoted, so it reads back as empty text and not as null
 WRITE_OPTIONS = dict(CSV_OPTIONS, emptyValue='""')
 

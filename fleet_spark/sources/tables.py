@@ -72,6 +72,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of every file under a path; it changes whenever the input does."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop_path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_input(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")

@@ -15,6 +15,7 @@ PAIRS = {
     "cost_monthly": (store.cost_monthly, store.COST_MONTHLY_SQL),
     "city_factor": (store.city_factor, store.CITY_FACTOR_SQL),
     "disposal": (store.disposal, store.DISPOSAL_SQL),
+    "city_factor_rollup": (store.city_factor_rollup, store.CITY_FACTOR_ROLLUP_SQL),
     "segment_rent_benchmark": (store.segment_rent_benchmark, store.SEGMENT_RENT_BENCHMARK_SQL),
     "global_monthly_rent": (store.global_monthly_rent, store.GLOBAL_MONTHLY_RENT_SQL),
     "listing_table": (store.listing_table, store.LISTING_TABLE_SQL),

@@ -33,11 +33,12 @@ def test_grouped_cumulative_sums(spark):
     assert np.allclose(merged["run"], merged["run_want"])
 
 
-@pytest.mark.parametrize("small", [200000, 10])
-def test_exact_quantiles_match_numpy(spark, small):
+@pytest.mark.parametrize("distinct", [2000, 7, 1])
+def test_exact_quantiles_match_numpy(spark, distinct):
     df, pdf = frame(spark, n=2000)
+    df, pdf = df.withColumn("value", df.value % distinct), pdf.assign(value=np.fmod(pdf["value"], distinct))
     probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, "value", probs, accuracy=100, small=small)
+    got = exact_quantiles(df, "value", probs)
     want = np.quantile(pdf["value"].to_numpy(), probs)
     assert np.allclose(got, want)
 
