@@ -13,6 +13,8 @@ import os
 import re
 import zlib
 from array import array
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,9 @@ class Encoder:
         self.cut = re.compile(r"(?<=\S) (?=\S)" if by_word else r"(?!)")
         self.tokenizer, self.end = Tokenizer.from_str(model), end
         self.bits = max(int(max(self.tokenizer.get_vocab_size() - 1, end)).bit_length(), 1)
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # tokens that begin with a space
+        self.spaced[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
         self.clear()
 
     def clear(self) -> None:
@@ -67,7 +72,16 @@ class Encoder:
         self.ids, self.starts = array("I", [self.end]), array("q", [0, 1])
 
     def learn(self, known: dict[str, int], new: list[str], before: str) -> None:
-        for word, e in zip(new, self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)):
+        """Remembers the ids of new words. Words after a space are encoded as one text, which a space before each divides."""
+        joined = [w for w in new if before and " " not in w and not w[-1].isspace()]
+        if joined:
+            ids = np.array(self.tokenizer.encode_batch_fast([before + before.join(joined)], add_special_tokens=False)[0].ids, np.uint32)
+            starts = np.append(np.flatnonzero(self.spaced[ids]), len(ids))[1:] + len(self.ids)
+            known.update(zip(joined, range(len(self.starts) - 1, len(self.starts) + len(joined) - 1)))
+            self.ids.frombytes(ids.tobytes())
+            self.starts.frombytes(starts.astype(np.int64).tobytes())
+        others = [w for w in new if w not in known]
+        for word, e in zip(others, self.tokenizer.encode_batch_fast([before + w for w in others], add_special_tokens=False)):
             known[word] = len(self.starts) - 1
             self.ids.extend(e.ids)
             self.starts.append(len(self.ids))
@@ -77,17 +91,25 @@ class Encoder:
         if len(self.starts) > KNOWN_WORDS:
             self.clear()
         cut = [self.cut.split(t) for t in texts]
-        self.learn(self.first, list({c[0] for c in cut} - self.first.keys()), "")
-        self.learn(self.later, list({w for c in cut for w in c[1:]} - self.later.keys()), " ")
-        rows, later = [], self.later.__getitem__
-        for c in cut:
-            rows += [self.first[c[0]], *map(later, c[1:]), 0]
-        rows = np.array(rows)
+        words = list(chain.from_iterable(cut))
+        last = np.cumsum([len(c) for c in cut])
+        first = [c[0] for c in cut]
+        self.learn(self.first, list(set(first) - self.first.keys()), "")
+        self.learn(self.later, [w for w in set(words) - self.later.keys() if w], " ")
+        rows = np.fromiter(map(self.later.get, words, repeat(0)), np.int64, len(words))
+        rows[np.append(0, last[:-1])] = [self.first[w] for w in first]
+        rows = np.insert(rows, last, 0)
         ids, starts = np.array(self.ids, np.uint32), np.array(self.starts)
         size = starts[rows + 1] - starts[rows]
         ends = np.cumsum(size)
         flat = ids[np.arange(ends[-1]) + np.repeat(starts[rows] - ends + size, size)]
-        return flat, np.diff(ends[np.cumsum([len(c) + 1 for c in cut]) - 1], prepend=0)
+        return flat, np.diff(ends[last + np.arange(len(last))], prepend=0)
+
+
+@lru_cache(1)
+def encoder_of(model: str, end: int) -> Encoder:
+    """One encoder per worker process, so that its tasks share the words learned."""
+    return Encoder(model, end)
 
 
 def write_tokens(
@@ -104,7 +126,7 @@ def write_tokens(
     def encode(batches):
         from pyspark import TaskContext
 
-        encoder, part, block, before = Encoder(model.value, end), TaskContext.get().partitionId(), 0, 0
+        encoder, part, block, before = encoder_of(model.value, end), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             texts = batch.column(1).fill_null("")
             sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
