@@ -17,42 +17,48 @@ from pyspark.sql import functions as F
 from fleet_spark.llm.license_rules import CONFIDENCE, FORMS, LICENSES
 from fleet_spark.llm.rows import packed
 
-BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"  # what stands between words
-WORD = BREAK.replace("[", "[^", 1)
+WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]"
+BREAK = WORD.replace("[", "[^", 1)  # what stands between words
 FAMILIES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 _SPAN = "struct<from:int, to:int, priority:int, label:string>"
 
 
-def rules() -> list[tuple[str, int, list[str], str]]:
-    """(label, priority, keywords, regular expression) of every signature."""
+def rules() -> list[tuple[str, int, list[str], str, str]]:
+    """(label, priority, keywords of which a match holds one, keyword that it holds as well, regular expression) of every signature."""
     out = []
     for line in LICENSES.strip().splitlines():
         label, keywords, tag, name, address = line.split(" | ")
         name = name.replace(" ?", r"[\s,\x22\x27-]*").replace(" ", r"[\s,\x22\x27-]+")
         notice = r"(?:licen[cs]ed|released|distributed|available|published) under\s+(?:the\s+)?(?:terms of\s+(?:the\s+)?)?"
         forms = (name, f"{notice}(?:{name})", address, rf"spdx-licen[cs]e-identifier:\s*\(?(?:{tag})")
-        gates = (keywords.split(","), ["under"], ["." if label != "proprietary" else "eula"], ["spdx"])
-        for priority, (form, gate) in enumerate(zip(forms, gates)):
-            wanted = gate if priority != 1 else keywords.split(",")
-            out.append((label, priority, wanted, f"(?i)(?<!{WORD})(?:{form})(?!{WORD})"))
+        site = "." + address.split("/")[0].split(r"\.")[-1] if label != "proprietary" else "eula"
+        gates = ((keywords.split(","), ""), (keywords.split(","), "under"), ([site], ""), (["spdx"], ""))
+        for priority, (form, (some, too)) in enumerate(zip(forms, gates)):
+            out.append((label, priority, some, too, f"(?i)(?<!{WORD})(?:{form})(?!{WORD})"))
     return out
 
 
-def detections(text: Column) -> Column:
-    """Places ``from``, ``to`` (characters from 0) with ``priority`` and ``label``, after suppression."""
-    low = F.lower(text)
+def keywords_in(low: Column) -> Column:
+    """The rules' keywords that a lower-case text holds."""
+    known = sorted({k for _, _, some, too, _ in rules() for k in (*some, too) if k})
+    return F.array_compact(F.array(*[F.when(F.contains(low, F.lit(k)), F.lit(k)) for k in known]))
+
+
+def detections(text: Column, here: Column) -> Column:
+    """Places ``from``, ``to`` (characters from 0) with ``priority`` and ``label``, after suppression; ``here``: the text's keywords."""
     table = F.array(
         *[
-            F.struct(F.lit(a).alias("label"), F.lit(p).alias("priority"), F.array(*map(F.lit, k)).alias("keywords"), F.lit(r).alias("regex"))
-            for a, p, k, r in rules()
+            F.struct(F.lit(a).alias("label"), F.lit(p).alias("priority"), F.array(*map(F.lit, k)).alias("some"), F.lit(t).alias("too"), F.lit(r).alias("regex"))
+            for a, p, k, t, r in rules()
         ]
     )
-    gated = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(low, k)))
+    gated = F.filter(table, lambda r: ((r["too"] == "") | F.array_contains(here, r["too"])) & F.arrays_overlap(here, r["some"]))
+    matches = F.transform(gated, lambda r: F.struct(r.alias("rule"), F.regexp_extract_all(text, r["regex"], F.lit(0)).alias("found")))
 
-    def spans(rule: Column) -> Column:
+    def spans(match: Column) -> Column:
         # the pieces between matches and the matches themselves add up to the places
-        found = F.regexp_extract_all(text, rule["regex"], F.lit(0))
+        rule, found = match["rule"], match["found"]
         between = F.slice(F.split(text, rule["regex"], -1), F.lit(1), F.size(found))
 
         def step(seen: Column, x: Column) -> Column:
@@ -64,7 +70,7 @@ def detections(text: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
         return F.aggregate(F.arrays_zip(between.alias("between"), found.alias("found")), start, step, lambda s: s["spans"])
 
-    everything = F.flatten(F.transform(gated, spans))
+    everything = F.flatten(F.transform(F.filter(matches, lambda m: F.size(m["found"]) > 0), spans))
     # from left to right, longer and stronger first: whatever holds a detection comes before it
     order = F.array_sort(
         F.transform(everything, lambda d: F.struct(d["from"].alias("from"), (-d["to"]).alias("end"), (-d["priority"]).alias("rank"), d["label"].alias("label")))
@@ -98,11 +104,13 @@ def scanned(df: DataFrame, text: str = "text") -> DataFrame:
     start = f"(?i)(?<!{WORD})(?={'|'.join(phrase.values())})"
     count = lambda c: F.regexp_count(c, F.lit(f"{WORD}+")).cast("long")
     work = packed(df, text=F.concat(F.lit(" "), F.coalesce(F.col(text).cast("string"), F.lit(""))))
-    work = work.select("row", "text", count(F.col("text")).alias("n_words"), F.col("text").rlike(r"(?i)licen[cs]|\bcc|creative|gpl|under|spdx|\.(?:org|net|com|info|eu|co)/|rights|public|permission|advertising|warranty|\beula|bsd|names|proprietary|may not").alias("some"))
+    work = work.select("row", "text", F.lower("text").alias("low"))
+    work = work.select("row", "text", count(F.col("text")).alias("n_words"), keywords_in(F.col("low")).alias("here"))
     none = F.array().cast("array<string>")
     begins_piece = lambda regex: F.exists("pieces", lambda x: x.rlike(f"(?i)^{regex}"))
-    pieces = F.when(F.col("some"), F.split("text", start, -1)).otherwise(F.array("text"))
-    found = F.when(F.col("some"), detections(F.col("text"))).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    named = F.arrays_overlap("here", F.array(F.lit("licen"), F.lit("cc")))  # every family phrase holds one of these
+    pieces = F.when(named, F.split("text", start, -1)).otherwise(F.array("text"))
+    found = F.when(F.size("here") > 0, detections(F.col("text"), F.col("here"))).otherwise(F.array().cast(f"array<{_SPAN}>"))
     work = work.select("row", "text", "n_words", pieces.alias("pieces"), found.alias("found"))
     families = F.array_compact(
         F.array(*[F.when(begins_piece(phrase[p]), F.lit(f)) for p, f in FAMILIES.items()])
