@@ -8,6 +8,7 @@ test and permuted rows alike, and test rows never influence a fit.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleet_spark.operators.ranking import materialize, row_numbers
+from fleet_spark.operators.ranking import row_numbers
 
 NULL_CATEGORY = "nan"
+DEEPEST_TREE = 30  # MLlib's own limit
 
 
 def seeded_hash(key: str, seed: int, salt: str = "") -> Column:
@@ -171,14 +173,17 @@ def fit_random_forest(train_features: DataFrame, label: str, trees: int = 300, m
         labelCol=label,
         numTrees=trees,
         minInstancesPerNode=min_leaf,
-        maxDepth=30,
+        maxDepth=DEEPEST_TREE,
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         seed=seed,
         maxMemoryInMB=1024,
         cacheNodeIds=True,
     )
-    return rf.fit(train_features)
+    model = rf.fit(train_features)
+    if max(tree.depth for tree in model.trees) >= DEEPEST_TREE:
+        warnings.warn(f"a tree reached depth {DEEPEST_TREE}, where MLlib stops splitting")
+    return model
 
 
 def fit_gradient_boosting(train_features: DataFrame, label: str, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 42):
@@ -199,7 +204,3 @@ def positive_probability(model, features: DataFrame, name: str = "churn_probabil
     """Scores rows with a fitted classifier; adds P(label = 1)."""
     scored = model.transform(features)
     return scored.withColumn(name, vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
-
-
-def cache_table(df: DataFrame) -> DataFrame:
-    return materialize(df)

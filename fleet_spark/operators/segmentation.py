@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -115,7 +116,9 @@ def run_kmeans(points: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
     workers = max(1, min(starts, 4))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         fits = list(pool.map(fit, range(starts)))
-    cost, _, best = min(fits, key=lambda t: (t[0], t[1]))
+    _, _, best = min(fits, key=lambda t: (t[0], t[1]))
+    if best.summary.numIter >= max_iter:
+        warnings.warn(f"K-means stopped after {max_iter} iterations; centroids may not be the means of their members")
     centers = [tuple(float(x) for x in c) for c in best.clusterCenters()]
     order = sorted(range(len(centers)), key=lambda j: (centers[j][0], centers[j][1], j))
     renumber = {old: new for new, old in enumerate(order)}
@@ -143,9 +146,8 @@ def silhouette(assigned: DataFrame, sample: int = 5000, seed: int = 42) -> tuple
     No pair table is ever materialised.
     """
     spark = assigned.sparkSession
-    ranked = row_numbers(assigned.withColumn("_h", seeded_hash("vehicle_id", seed)), [("_h", True), ("vehicle_id", True)], "_r")
-    picked = ranked.where(F.col("_r") <= sample).select("vehicle_id", *Z_COLUMNS, "cluster")
-    picked = materialize(picked)
+    first = assigned.orderBy(seeded_hash("vehicle_id", seed), "vehicle_id").limit(sample)
+    picked = materialize(first.select("vehicle_id", *Z_COLUMNS, "cluster"))
     local = picked.select(*Z_COLUMNS, "cluster").toPandas()
     size = len(local)
     if size == 0:

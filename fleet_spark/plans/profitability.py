@@ -265,8 +265,4 @@ WHERE avg_est_profit < 0 ORDER BY avg_est_profit, segment
 )
 
 
-def maintenance_cap_of(profit: Profitability) -> float:
-    return profit.capped.select("maintenance_cap").first()[0]
-
-
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F",)]
