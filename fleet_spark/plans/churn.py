@@ -561,29 +561,22 @@ def logistic_coefficients_of(cm: "ChurnModels", spark: SparkSession) -> DataFram
 def permutation_importance(cm: ChurnModels, repeats: int = 5, seed: int = 42) -> DataFrame:
     """Mean and population deviation of the test AUC drop when each input column is shuffled.
 
-    A shuffle of column c in repeat r gives the row at position i (by vehicle id) the value
-    of the row at position i in seeded-hash order. All variants are built at once with a
-    bounded explode (columns x repeats), scored in one pass and their AUCs grouped.
+    Each repeat is one permutation of the test rows: the row at position i (by vehicle id) gets a
+    donor, the row at position i in seeded-hash order, and every column in turn takes the donor's
+    value. Only the repeats are ranked and joined; the columns are expanded after that, in place.
     """
     fs, m = cm.best
     model = cm.models[(fs, m)]
     inputs = list(FEATURE_SETS[fs]) + list(CHURN_CATEGORICALS)
     test = cm.test.select("vehicle_id", "churned", *inputs)
-    variants = F.array(*[F.struct(F.lit(c).alias("col"), F.lit(r).alias("rep")) for c in inputs for r in range(repeats)])
-    long = test.select("*", F.explode(variants).alias("_v")).select("*", "_v.col", "_v.rep").drop("_v")
-    long = long.withColumn("_variant", F.concat_ws(":", "col", F.col("rep").cast("string")))
-    long = long.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), "_variant", F.lit(":"), "vehicle_id")))
-    by_id = row_numbers(long, [("vehicle_id", True)], "_pos", group_by=["_variant"])
-    by_hash = row_numbers(
-        long.select("_variant", "vehicle_id", "_h", *[F.col(c).alias(f"_d_{c}") for c in inputs]),
-        [("_h", True), ("vehicle_id", True)],
-        "_pos",
-        group_by=["_variant"],
-    ).drop("vehicle_id", "_h")
-    joined = by_id.join(by_hash, ["_variant", "_pos"], "inner")
-    permuted = joined.select(
-        "_variant", "col", "vehicle_id", "churned",
-        *[F.when(F.col("col") == c, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c) for c in inputs],
+    donors = test.select("vehicle_id", F.struct(*inputs).alias("_donor"), F.explode(F.array(*map(F.lit, range(repeats)))).alias("_rep"))
+    donors = donors.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("_rep").cast("string"), F.lit(":"), "vehicle_id")))
+    donors = row_numbers(donors, [("_h", True), ("vehicle_id", True)], "_pos", group_by=["_rep"]).select("_rep", "_pos", "_donor")
+    joined = row_numbers(test, [("vehicle_id", True)], "_pos").join(donors, "_pos")
+    long = joined.withColumn("col", F.explode(F.array(*map(F.lit, inputs))))
+    permuted = long.select(
+        F.concat_ws(":", "col", F.col("_rep").cast("string")).alias("_variant"), "col", "vehicle_id", "churned",
+        *[F.when(F.col("col") == c, F.col(f"_donor.{c}")).otherwise(F.col(c)).alias(c) for c in inputs],
     )
     scored = cm.score(fs, model, permuted, keep=("_variant", "col", "vehicle_id", "churned"))
     aucs = evaluation.auc_by_group(scored, "churned", "churn_probability", ["_variant", "col"])

@@ -1,13 +1,16 @@
 """Model fits against closed forms and planted signal; rank AUC against brute force."""
 
 import itertools
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from fleet_spark.config import CHURN_CATEGORICALS, RFM_ONLY_FEATURES
 from fleet_spark.operators import evaluation, modeling, segmentation
+from fleet_spark.plans.churn import permutation_importance
 
 
 def planted(spark, n=600, seed=7):
@@ -122,3 +125,15 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert all(len(set(g)) == 1 for g in groups) and len({g[0] for g in groups}) == 4
     sil, size = segmentation.silhouette(assigned, 5000, 42)
     assert size == 200 and sil > 0.8
+
+
+def test_only_columns_that_a_model_reads_matter_when_shuffled(spark):
+    columns = [((F.col("id") * 7 + k) % 101).alias(c) for k, c in enumerate((*RFM_ONLY_FEATURES, *CHURN_CATEGORICALS))]
+    rows = spark.range(300).select(F.col("id").cast("string").alias("vehicle_id"), *columns)
+    rows = rows.withColumn("churned", (F.col("recency_months") > 50).cast("int"))
+    score = lambda features, model, df, keep: df.select(*keep, (F.col("recency_months") / 101).alias("churn_probability"))
+    scored = score(None, None, rows, ("vehicle_id", "churned"))
+    models = SimpleNamespace(best=("RFM_only", "m"), models={("RFM_only", "m"): None}, test=rows, score=score, best_scores=lambda: scored)
+    got = {r.feature: (r.auc_drop, r["std"]) for r in permutation_importance(models).collect()}
+    assert len(got) == 10 and got.pop("recency_months")[0] > 0.4
+    assert set(got.values()) == {(0.0, 0.0)}
