@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 import zlib
 from array import array
 from functools import lru_cache
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleet_spark.llm.text import utf8
 from fleet_spark.session import scratch_path
 
-TEXTS_AT_ONCE = 1 << 20  # characters tokenized at a time
-KNOWN_WORDS = 1 << 20  # words whose ids a task remembers
+TEXTS_AT_ONCE = 1 << 22  # bytes tokenized at a time
+KNOWN_PIECES = 1 << 20  # pieces of text whose ids a task remembers
+
+#: Bytes that surely begin a visible character: no control characters and no first bytes of Unicode's other spaces.
+OPENS_WORD = np.arange(256) > 0x20
+OPENS_WORD[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+ENDS_WORD = np.isin(np.arange(256), list(string.punctuation.encode() + b"\n"))
 
 SCHEMA = "part long, block long, before long, bits int, keys array<long>, counts array<long>, ids binary"
 
@@ -48,9 +55,10 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
 class Encoder:
     """Ids of whole texts, each followed by ``end``.
 
-    A byte-level tokenizer never joins letters across a single space, so a text's ids are those of
-    its words with the space before each. Every distinct word is given to the tokenizer once. Other
-    tokenizers get whole texts.
+    A byte-level tokenizer never joins what stands on both sides of the start of the last space before a
+    word, nor a letter with the punctuation or line end after it. So a text's ids are those of its pieces,
+    cut at those places, and every distinct piece is given to the tokenizer once. Other tokenizers get
+    whole texts.
     """
 
     def __init__(self, model: str, end: int):
@@ -58,8 +66,11 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         parts = json.loads(model)
-        by_word = (parts.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not parts.get("normalizer")
-        self.cut = re.compile(r"(?<=\S) (?=\S)" if by_word else r"(?!)")
+        first = parts.get("pre_tokenizer") or {}
+        self.by_piece = first.get("type") == "ByteLevel" and first.get("use_regex", True) and not (first["add_prefix_space"] or parts.get("normalizer"))
+        self.ends_word = ENDS_WORD.copy()
+        for token in parts.get("added_tokens", []):  # these are found in texts as they stand, so they stay in one piece
+            self.ends_word[list(token["content"].encode())] = False
         self.tokenizer, self.end = Tokenizer.from_str(model), end
         self.bits = max(int(max(self.tokenizer.get_vocab_size() - 1, end)).bit_length(), 1)
         vocabulary = self.tokenizer.get_vocab()
@@ -68,36 +79,45 @@ class Encoder:
         self.clear()
 
     def clear(self) -> None:
-        self.first, self.later = {}, {}  # words at the start of a text, and after a space
+        self.known = {}
         self.ids, self.starts = array("I", [self.end]), array("q", [0, 1])
 
-    def learn(self, known: dict[str, int], new: list[str], before: str) -> None:
-        """Remembers the ids of new words. Words after a space are encoded as one text, which a space before each divides."""
-        joined = [w for w in new if before and " " not in w and not w[-1].isspace()]
+    def pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts end to end, and how many end with or before each text."""
+        data, offsets = utf8(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        if self.by_piece:
+            cut[: max(len(data) - 1, 0)] = (data[:-1] == 32) & OPENS_WORD[data[1:]]
+            cut[offsets[1:] - 1] = False  # what follows there is another text
+            cut[1:-1] |= LETTER[data[:-1]] & self.ends_word[data[1:]]
+        cut[offsets] = True
+        edges = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode(), np.searchsorted(edges, offsets[1:])
+
+    def learn(self, new: list[str]) -> None:
+        """Remembers the ids of new pieces. Those with one space, at their start, are encoded as one text, which the spaces divide."""
+        joined = [p for p in new if self.by_piece and p[0] == " " and p.count(" ") == 1 and not p[-1].isspace()]
         if joined:
-            ids = np.array(self.tokenizer.encode_batch_fast([before + before.join(joined)], add_special_tokens=False)[0].ids, np.uint32)
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, np.uint32)
             starts = np.append(np.flatnonzero(self.spaced[ids]), len(ids))[1:] + len(self.ids)
-            known.update(zip(joined, range(len(self.starts) - 1, len(self.starts) + len(joined) - 1)))
+            self.known.update(zip(joined, range(len(self.starts) - 1, len(self.starts) + len(joined) - 1)))
             self.ids.frombytes(ids.tobytes())
             self.starts.frombytes(starts.astype(np.int64).tobytes())
-        others = [w for w in new if w not in known]
-        for word, e in zip(others, self.tokenizer.encode_batch_fast([before + w for w in others], add_special_tokens=False)):
-            known[word] = len(self.starts) - 1
+        others = [p for p in new if p not in self.known]
+        for piece, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[piece] = len(self.starts) - 1
             self.ids.extend(e.ids)
             self.starts.append(len(self.ids))
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end and the number of each one's."""
-        if len(self.starts) > KNOWN_WORDS:
+        if len(self.starts) > KNOWN_PIECES:
             self.clear()
-        cut = [self.cut.split(t) for t in texts]
-        words = list(chain.from_iterable(cut))
-        last = np.cumsum([len(c) for c in cut])
-        first = [c[0] for c in cut]
-        self.learn(self.first, list(set(first) - self.first.keys()), "")
-        self.learn(self.later, [w for w in set(words) - self.later.keys() if w], " ")
-        rows = np.fromiter(map(self.later.get, words, repeat(0)), np.int64, len(words))
-        rows[np.append(0, last[:-1])] = [self.first[w] for w in first]
+        pieces, last = self.pieces(texts)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn([p for p in distinct if p not in self.known])
+        rows = np.fromiter(map(self.known.get, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         rows = np.insert(rows, last, 0)
         ids, starts = np.array(self.ids, np.uint32), np.array(self.starts)
         size = starts[rows + 1] - starts[rows]
@@ -134,7 +154,7 @@ def write_tokens(
             while i < len(texts):
                 done = sizes[i - 1] if i else 0
                 j = max(i + 1, int(np.searchsorted(sizes, done + TEXTS_AT_ONCE, "right")))
-                ids, counts = encoder(texts.slice(i, j - i).to_pylist())
+                ids, counts = encoder(texts.slice(i, j - i))
                 columns = [[part], [block], [before], [encoder.bits], [batch.column(0).slice(i, j - i).to_pylist()], [counts], [pack(ids, encoder.bits)]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
                 i, block, before = j, block + 1, before + len(ids)
@@ -162,7 +182,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 counts = np.array(row["counts"], np.int64)
                 starts = np.cumsum(counts) - counts
-                sums = [zlib.crc32(unpack(row["ids"], row["bits"], s, c).astype("<u4").tobytes()) for s, c in zip(starts, counts)]
+                ids = unpack(row["ids"], row["bits"], 0, int(counts.sum())).astype("<u4")
+                sums = [zlib.crc32(ids[s : s + c]) for s, c in zip(starts, counts)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["keys"], pa.int64()), pa.array(row["offset"] + row["before"] + starts), pa.array(counts), pa.array(sums, pa.int64())],
                     ["key", "start", "n_tokens", "ids_crc32"],
