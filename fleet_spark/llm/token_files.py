@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleet_spark.llm.text import utf8
 from fleet_spark.session import scratch_path
 
-TEXTS_AT_ONCE = 1 << 22  # bytes tokenized at a time
+TEXTS_AT_ONCE = 1 << 20  # bytes tokenized at a time
 KNOWN_PIECES = 1 << 20  # pieces of text whose ids a task remembers
 
 #: Bytes that surely begin a visible character: no control characters and no first bytes of Unicode's other spaces.
