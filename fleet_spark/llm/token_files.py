@@ -110,11 +110,11 @@ class Encoder:
             self.ids.extend(e.ids)
             self.starts.append(len(self.ids))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end and the number of each one's."""
         if len(self.starts) > KNOWN_PIECES:
             self.clear()
-        pieces, last = self.pieces(texts)
+        pieces, last = self.pieces(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts)
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn([p for p in distinct if p not in self.known])
         rows = np.fromiter(map(self.known.get, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]

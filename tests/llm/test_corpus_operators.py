@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,17 @@ def test_words_encode_like_whole_texts():
         assert ids.tolist() == sum(want, []) and counts.tolist() == [len(w) for w in want]
 
 
+def test_pieces_of_odd_texts_encode_like_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read(), 2)
+    parts = [*" \n\t\r\x00\x1c\x7f\x85\xa0\u2003\u3000aBlé漢😀9.,!'<>|$", " ", " ", "'s", "th", "\n\n", "<|endoftext|>"]
+    rng = random.Random(1)
+    samples = [None, *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000))]
+    ids, counts = encoder(pa.array(samples))
+    want = [[*e.ids, 2] for e in encoder.tokenizer.encode_batch([s or "" for s in samples], add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 def test_licenses_by_phrase_and_signature(documents):
     found = licenses.scanned(documents(["See the MIT license, then CC BY-NC 4.0.", "SPDX-License-Identifier: Apache-2.0", "mit licenses", *ODD]))
     got = {r.row.doc_id: r for r in found.collect()}
