@@ -60,12 +60,12 @@ ncsa | licen | NCSA | (?:university of illinois/)?ncsa open source license | ope
 cc0 | cc,creative | CC0-1\.0 | cc0(?: 1\.0)?(?: universal)?|creative commons zero | creativecommons\.org/publicdomain/zero
 cc-by-nc-nd | cc,creative | CC-BY-NC-ND-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv\w*)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-nc-nd
 cc-by-nc-sa | cc,creative | CC-BY-NC-SA-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-nc-sa
-cc-by-nc | cc,creative | CC-BY-NC-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-nc/
-cc-by-nd | cc,creative | CC-BY-ND-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv\w*)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-nd/
-cc-by-sa | cc,creative | CC-BY-SA-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-sa/
-cc-by | cc,creative | CC-BY-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by/
+cc-by-nc | cc,creative | CC-BY-NC-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-nc(?!-)
+cc-by-nd | cc,creative | CC-BY-ND-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv\w*)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-nd(?!-)
+cc-by-sa | cc,creative | CC-BY-SA-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-sa(?!-)
+cc-by | cc,creative | CC-BY-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by(?!-)
 public-domain | domain | LicenseRef-public-domain | (?:released|placed|dedicated) (?:in|into|to) the public domain | creativecommons\.org/publicdomain/mark
-proprietary | reserved,proprietary,may not | LicenseRef-proprietary | all rights reserved|proprietary and confidential|may not be (?:copied|reproduced|redistributed) | /eula\.(?:html?|txt|pdf)
+proprietary | reserved,proprietary,may not | LicenseRef-proprietary | all rights reserved|proprietary and confidential|may not be (?:copied|reproduced|redistributed) | eula\.(?:html?|txt|pdf)
 """
 
 # How a license is named, strongest evidence last: the form's rank is its priority.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleet_spark.llm import (
     class_model, decontamination, language, licenses, mixing, ngram_join, repeats, sharding, token_files, vectors,
 )
+from fleet_spark.llm.license_rules import LICENSES
 
 ODD = [None, "", " \n", "one", "é ü", "one two three four five", "x" * 5000]
 
@@ -184,6 +185,76 @@ def test_licenses_by_phrase_and_signature(documents):
     assert all(got[i].labels == [] and got[i].score == 0 for i in range(2, 10))
 
 
+LINKS = """
+agpl-3.0 https://www.gnu.org/licenses/agpl-3.0.html
+gpl-2.0 https://www.gnu.org/licenses/old-licenses/gpl-2.0.html
+gpl-3.0 https://www.gnu.org/licenses/gpl-3.0.html
+lgpl-2.1 https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html
+lgpl-3.0 https://www.gnu.org/licenses/lgpl-3.0.html
+gfdl https://www.gnu.org/licenses/fdl-1.3.html
+apache-1.1 https://www.apache.org/licenses/LICENSE-1.1
+apache-2.0 http://www.apache.org/licenses/LICENSE-2.0.txt
+mit-0 https://opensource.org/license/mit-0
+mit https://opensource.org/licenses/MIT
+bsd-2-clause https://opensource.org/licenses/BSD-2-Clause
+bsd-3-clause https://opensource.org/licenses/BSD-3-Clause
+bsd-4-clause https://spdx.org/licenses/BSD-4-Clause.html
+isc https://opensource.org/licenses/ISC
+mpl-1.1 https://www.mozilla.org/MPL/MPL-1.1.html
+mpl-2.0 https://mozilla.org/MPL/2.0/
+epl-1.0 https://www.eclipse.org/legal/epl-v10.html
+epl-2.0 https://www.eclipse.org/legal/epl-2.0/
+edl-1.0 https://www.eclipse.org/org/documents/edl-v10.php
+cddl-1.0 https://opensource.org/licenses/CDDL-1.0
+cpl-1.0 https://opensource.org/licenses/CPL-1.0
+eupl-1.2 https://joinup.ec.europa.eu/collection/eupl/eupl-text-eupl-12
+artistic-1.0 https://opensource.org/licenses/artistic-license-1.0
+artistic-2.0 https://opensource.org/licenses/artistic-license-2.0
+zlib https://opensource.org/licenses/Zlib
+libpng http://www.libpng.org/pub/png/src/libpng-LICENSE.txt
+boost https://www.boost.org/LICENSE_1_0.txt
+unlicense https://unlicense.org/
+wtfpl http://www.wtfpl.net/about/
+0bsd https://opensource.org/licenses/0BSD
+postgresql https://www.postgresql.org/about/licence/
+python https://docs.python.org/3/license.html
+php https://www.php.net/license/3_01.txt
+ruby https://www.ruby-lang.org/en/about/license.txt
+openssl https://www.openssl.org/source/license.html
+ofl-1.1 https://scripts.sil.org/OFL
+odbl https://opendatacommons.org/licenses/odbl/1-0/
+odc-by https://opendatacommons.org/licenses/by/1-0/
+pddl https://opendatacommons.org/licenses/pddl/1-0/
+ms-pl https://opensource.org/licenses/MS-PL
+ms-rl https://opensource.org/licenses/MS-RL
+sspl https://www.mongodb.com/licensing/server-side-public-license
+busl https://mariadb.com/bsl11/
+elastic https://www.elastic.co/licensing/elastic-license
+cecill http://www.cecill.info/licences/Licence_CeCILL_V2.1-en.html
+upl https://opensource.org/licenses/UPL
+afl-3.0 https://opensource.org/licenses/AFL-3.0
+osl-3.0 https://opensource.org/licenses/OSL-3.0
+ncsa https://opensource.org/licenses/NCSA
+cc0 https://creativecommons.org/publicdomain/zero/1.0/
+cc-by-nc-nd https://creativecommons.org/licenses/by-nc-nd/4.0/
+cc-by-nc-sa https://creativecommons.org/licenses/by-nc-sa/4.0/
+cc-by-nc https://creativecommons.org/licenses/by-nc/4.0/
+cc-by-nd https://creativecommons.org/licenses/by-nd/4.0/
+cc-by-sa https://creativecommons.org/licenses/by-sa/3.0/
+cc-by https://creativecommons.org/licenses/by/4.0/
+public-domain https://creativecommons.org/publicdomain/mark/1.0/
+proprietary https://www.example.com/legal/eula.html
+"""
+
+
+def test_every_license_is_known_by_its_link(documents):
+    named = [line.split() for line in LINKS.strip().splitlines()]
+    assert [label for label, _ in named] == [line.split(" | ")[0] for line in LICENSES.strip().splitlines()]
+    found = licenses.scanned(documents([f"Terms: {link}" for _, link in named])).collect()
+    addressed = {r.row.doc_id: {d.label for d in r.found if d.priority == 2} for r in found}
+    assert addressed == {i: {label} for i, (label, _) in enumerate(named)}
+
+
 def test_language_of_held_out_texts(spark, data_root):
     report = language.language_report(spark, f"{data_root}/sf0.001")
     truth = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "lang")
