@@ -31,7 +31,8 @@ def rules() -> list[tuple[str, int, list[str], str, str]]:
         label, keywords, tag, name, address = line.split(" | ")
         name = name.replace(" ?", r"[\s,\x22\x27-]*").replace(" ", r"[\s,\x22\x27-]+")
         notice = r"(?:licen[cs]ed|released|distributed|available|published) under\s+(?:the\s+)?(?:terms of\s+(?:the\s+)?)?"
-        forms = (name, f"{notice}(?:{name})", address, rf"spdx-licen[cs]e-identifier:\s*\(?(?:{tag})")
+        others = r"(?:[0-9a-z.+:-]+[ \t)]+(?:and|or|with)[ \t(]+)*"  # earlier identifiers of the tag's expression
+        forms = (name, f"{notice}(?:{name})", address, rf"spdx-licen[cs]e-identifier:\s*\(*{others}(?:{tag})")
         site = "." + address.split("/")[0].split(r"\.")[-1] if label != "proprietary" else "eula"
         gates = ((keywords.split(","), ""), (keywords.split(","), "under"), ([site], ""), (["spdx"], ""))
         for priority, (form, (some, too)) in enumerate(zip(forms, gates)):
@@ -62,9 +63,10 @@ def detections(text: Column, here: Column) -> Column:
         between = F.slice(F.split(text, rule["regex"], -1), F.lit(1), F.size(found))
 
         def step(seen: Column, x: Column) -> Column:
-            start = seen["at"] + F.length(x["between"])
-            end = start + F.length(x["found"])
-            span = F.struct(start.alias("from"), end.alias("to"), rule["priority"].alias("priority"), rule["label"].alias("label"))
+            end = seen["at"] + F.length(x["between"]) + F.length(x["found"])
+            # a tag's detection is its own identifier, so that it doesn't hold those before it
+            own = F.when(rule["priority"] == FORMS.index("tag"), F.regexp_extract(x["found"], r"[^\s(:]+$", 0)).otherwise(x["found"])
+            span = F.struct((end - F.length(own)).alias("from"), end.alias("to"), rule["priority"].alias("priority"), rule["label"].alias("label"))
             return F.struct(end.alias("at"), F.array_append(seen["spans"], span.cast(_SPAN)).alias("spans"))
 
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))

@@ -255,6 +255,18 @@ def test_every_license_is_known_by_its_link(documents):
     assert addressed == {i: {label} for i, (label, _) in enumerate(named)}
 
 
+def test_every_license_of_a_tag_is_found(documents):
+    tags = {
+        "Apache-2.0 OR MIT": ["apache-2.0", "mit"],
+        "(GPL-2.0-only WITH Classpath-exception-2.0) AND (ISC OR Zlib)": ["gpl-2.0", "isc", "zlib"],
+        "MIT-0": ["mit-0"],
+        "LicenseRef-MIT": [],
+        "Unknown-1.0\nOR MIT": [],
+    }
+    found = licenses.scanned(documents([f"// SPDX-License-Identifier: {tag}" for tag in tags])).collect()
+    assert {r.row.doc_id: r.labels for r in found} == dict(enumerate(tags.values()))
+
+
 def test_language_of_held_out_texts(spark, data_root):
     report = language.language_report(spark, f"{data_root}/sf0.001")
     truth = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "lang")
