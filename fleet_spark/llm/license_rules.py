@@ -1,6 +1,6 @@
 """The signatures of the license scan.
 
-One line per license: label | keywords, one of which any name holds | SPDX identifier | name as written in prose | web address. Names
+One line per license: label | keywords, single words or parts of them, one of which any name holds | SPDX identifier | name as written in prose | web address. Names
 and addresses are regular expressions, read without regard to case; a gap in a name stands for
 any run of white space, commas, quotes or hyphens.
 """
@@ -19,7 +19,7 @@ apache-2.0 | apache | Apache-2\.0 | apache (?:software )?license (?:version |v\.
 mit-0 | attribution | MIT-0 | mit no attribution(?: license)? | opensource\.org/licenses?/mit-0
 mit | licen,permission | MIT | mit license|expat license|permission is hereby granted free of charge to any person obtaining a copy | opensource\.org/licenses?/mit
 bsd-2-clause | bsd | BSD-2-Clause | (?:simplified bsd|free ?bsd|bsd 2 clause|2 clause bsd)(?: license)? | opensource\.org/licenses?/bsd-2-clause
-bsd-3-clause | bsd,nor the names | BSD-3-Clause | (?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?|neither the name of .{1,80}? nor the names of its contributors | opensource\.org/licenses?/bsd-3-clause
+bsd-3-clause | bsd,contributors | BSD-3-Clause | (?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?|neither the name of (?s:.{1,80}?) nor the names of its contributors | opensource\.org/licenses?/bsd-3-clause
 bsd-4-clause | bsd,advertising | BSD-4-Clause | (?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?|all advertising materials mentioning features | spdx\.org/licenses/bsd-4-clause
 isc | licen,permission | ISC | isc license|permission to use copy modify and(?:/or)? distribute this software for any purpose | opensource\.org/licenses?/isc
 mpl-1.1 | licen,mpl | MPL-1\.1 | mozilla public license (?:version |v\.?)?1\.1|mpl 1\.1 | mozilla\.org/mpl/(?:mpl-)?1\.1
@@ -65,7 +65,7 @@ cc-by-nd | cc,creative | CC-BY-ND-[1-4]\.[05] | (?:cc|creative commons) (?:by|at
 cc-by-sa | cc,creative | CC-BY-SA-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by-sa(?!-)
 cc-by | cc,creative | CC-BY-[1-4]\.[05] | (?:cc|creative commons) (?:by|attribution)(?: [1-4]\.[05])? | creativecommons\.org/licenses/by(?!-)
 public-domain | domain | LicenseRef-public-domain | (?:released|placed|dedicated) (?:in|into|to) the public domain | creativecommons\.org/publicdomain/mark
-proprietary | reserved,proprietary,may not | LicenseRef-proprietary | all rights reserved|proprietary and confidential|may not be (?:copied|reproduced|redistributed) | eula\.(?:html?|txt|pdf)
+proprietary | reserved,proprietary,copied,reproduced,redistributed | LicenseRef-proprietary | all rights reserved|proprietary and confidential|may not be (?:copied|reproduced|redistributed) | eula\.(?:html?|txt|pdf)
 """
 
 # How a license is named, strongest evidence last: the form's rank is its priority.

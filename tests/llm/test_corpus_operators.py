@@ -267,6 +267,12 @@ def test_every_license_of_a_tag_is_found(documents):
     assert {r.row.doc_id: r.labels for r in found} == dict(enumerate(tags.values()))
 
 
+def test_wrapped_license_texts_are_found(documents):
+    bsd = "Neither the name of the copyright\nholder nor the\n  names of its contributors may be used to endorse products."
+    found = licenses.scanned(documents([bsd, "This work may\nnot be copied."])).collect()
+    assert {r.row.doc_id: r.labels for r in found} == {0: ["bsd-3-clause"], 1: ["proprietary"]}
+
+
 def test_language_of_held_out_texts(spark, data_root):
     report = language.language_report(spark, f"{data_root}/sf0.001")
     truth = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "lang")
