@@ -211,10 +211,11 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     A byte goes if a ``LENGTH``-byte string over it also starts anywhere else, in the same text or another;
     strings are judged on the input. A cut can fall inside a UTF-8 character, so the rest is bytes. Null
-    texts are empty. Keys are unique longs.
+    texts are empty. Keys are longs that may repeat or be null: each row is a text of its own.
     """
-    docs = df.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    joined = docs.join(repeated_ranges(docs), "id", "left").select("id", "text", "ranges")
+    docs = df.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    docs = materialize(docs.withColumn("id", F.monotonically_increasing_id()))
+    joined = docs.join(repeated_ranges(docs.select("id", "text")), "id", "left").select("key", "text", "ranges")
     return joined.mapInArrow(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
