@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from fleet_spark.llm.blocks import block_edges, cells, paired_parts
 from fleet_spark.llm.components import components
+from fleet_spark.llm.rows import packed
 from fleet_spark.llm.text import VISIBLE, annotated, mixed, words
 from fleet_spark.operators.ranking import materialize
 
@@ -182,9 +183,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
 
 def without_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
-    """The documents that have the smallest key of their component, unchanged."""
-    gone = near_duplicates(df, key, text, **how).where("component < id").select(F.col("id").alias(key))
-    return df.join(gone, key, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
+    """One document of each component, unchanged: the one with the smallest key, nulls last. Keys may repeat."""
+    work = packed(df, key=F.col(f"`{key}`"), text=F.col(f"`{text}`").cast("string"))
+    rows = materialize(work.withColumn("at", F.monotonically_increasing_id()))
+    linked = near_duplicates(rows, "at", "text", **how).where("component < id").select(F.col("id").alias("at"), "component")
+    linked = materialize(linked)
+    members = linked.unionByName(linked.select(F.col("component").alias("at"), "component").distinct())
+    order = F.struct(F.col("key").isNull(), "key", "at")
+    kept = rows.select("at", "key").join(members, "at").groupBy("component").agg(F.min(order)["at"].alias("at"))
+    gone = members.join(kept, "at", "left_anti").select("at")
+    return rows.join(gone, "at", "left_anti").select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

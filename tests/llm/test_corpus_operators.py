@@ -74,6 +74,14 @@ def test_near_duplicates_match_brute_force(documents):
     assert {r.doc_id for r in kept.collect()} == set(root) and kept.columns == documents([]).columns
 
 
+def test_one_of_each_group_stays_when_keys_repeat_or_are_null(documents):
+    base = texts(3)
+    df = documents([base[0], base[0], base[1], base[1], base[2], base[2], None, None])
+    df = df.withColumn("doc_id", F.expr("CASE WHEN doc_id < 2 THEN 0 WHEN doc_id IN (3, 7) THEN 3 END"))
+    kept = [(r.doc_id, r.text) for r in ngram_join.without_near_duplicates(df).collect()]
+    assert sorted(kept, key=str) == sorted([(0, base[0]), (3, base[1]), (None, base[2]), (None, None), (3, None)], key=str)
+
+
 def test_count_tree_finds_every_similar_set():
     rng = np.random.default_rng(3)
     points = rng.poisson(2, (500, 16))
