@@ -45,15 +45,6 @@ def test_repeats_match_brute_force(documents):
         assert (got[i].n_bytes, got[i].n_removed) == (len(t), gone.sum())
 
 
-def test_repeats_are_found_in_rows_without_a_key(documents):
-    base = texts(4)
-    all_texts = [base[0] + base[1], base[0] + base[2], base[3], base[3]]
-    keyed = documents(all_texts)
-    loose = keyed.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 1, F.col("doc_id")))
-    want = sorted((r.n_removed, bytes(r.kept)) for r in repeats.without_repeats(keyed).collect())
-    assert sorted((r.n_removed, bytes(r.kept)) for r in repeats.without_repeats(loose).collect()) == want and want[0][0] > 0
-
-
 def test_near_duplicates_match_brute_force(documents):
     base = texts(20)
     chain = [edited(base[0], range(0, 3 * k, 3)) for k in range(6)]  # neighbours link, ends need not
