@@ -79,6 +79,8 @@ def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes sorted by their first ``LENGTH`` or more codes, and where the first ``PACKED`` codes differ.
 
     Code 0 ends a text. Every end counts as a character of its own, so no two suffixes agree beyond one.
+    Suffixes that meet their ends together stay in order of place at every length: stepping back from a
+    range has to lead to neighbours again.
     """
     n = len(codes)
     padded = np.concatenate([codes, np.zeros(PACKED, codes.dtype)]).astype(np.int64)
@@ -86,7 +88,7 @@ def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(PACKED):
         key = (key << 9) | np.where(ended, 0, padded[k : k + n])
         ended |= padded[k : k + n] == 0
-    order = np.argsort(key)
+    order = np.argsort(key, kind="stable")
     new = np.ones(n, bool)
     new[1:] = (key[order[1:]] != key[order[:-1]]) | ended[order[1:]]
     first, size = new.copy(), PACKED

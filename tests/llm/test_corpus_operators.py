@@ -45,6 +45,20 @@ def test_repeats_match_brute_force(documents):
         assert (got[i].n_bytes, got[i].n_removed) == (len(t), gone.sum())
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_repeats_stop_at_the_end_of_texts_with_shared_endings(seed):
+    rng = random.Random(seed)
+    endings = [bytes(rng.choices(b"abc", k=k)) for k in (20, 130, 260)]
+    found = [bytes(rng.choices(b"abc", k=rng.randrange(150, 400))) + endings[i % 3] for i in range(40)]
+    codes = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int16) + 1, np.int16(0)) for t in found])
+    seen = {}
+    for t in found:
+        for p in range(len(t) - 199):
+            seen[t[p : p + 200]] = seen.get(t[p : p + 200], 0) + 1
+    want = [p + 200 <= len(t) and seen[t[p : p + 200]] > 1 for t in found for p in range(len(t) + 1)]
+    assert repeats.repeated_strings(codes).tolist() == want
+
+
 def test_repeats_are_found_in_rows_without_a_key(documents):
     base = texts(4)
     all_texts = [base[0] + base[1], base[0] + base[2], base[3], base[3]]
