@@ -4,11 +4,12 @@ Words are summed per source, each source gets a target from its weight (never mo
 ``most`` times its own words), and target / words is its repetition rate. Every document is
 taken floor(rate) times, plus one more time with a probability equal to the fraction.
 
-The extra copies are drawn systematically: documents of a source stand in order of size, and
-the hash of the source's name sets where the draw starts. Each document is still taken with
-exactly the wanted probability, but the draws of neighbours offset each other, so the words
-taken from a source differ from its target by less than its longest document. Independent
-draws would miss the target of a source with few or very uneven documents by far.
+The extra copies are drawn by a hash of seed, key and text, which puts every document at its own place
+between 0 and 1. A source's documents up to a cut are drawn. The cut lies near the fraction, exactly where
+the words drawn come closest to what the target still lacks; independent draws at the fraction itself
+would miss the target of a source with few or very uneven documents by far.
+
+Only a document's source, place and size are ranked. Texts are read once, when copies are made.
 """
 
 from __future__ import annotations
@@ -52,39 +53,54 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return summed.select("no_name", "name", "source_size", target.alias("target"))
 
 
-def plan_copies(
-    sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: str = "mix"
+def copy_rules(
+    sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0
 ) -> DataFrame:
-    """Adds ``source_size``, ``target`` and ``copies`` to rows with ``no_name``, ``name``, ``size`` and ``tie``.
+    """One row per source of (``no_name``, ``name``, ``size``, ``place``) rows: its ``source_size``, ``target``,
+    the copies that every document gets (``times``) and the ``cut`` up to which places get one more.
 
-    ``tie`` orders documents of one size. Documents without words have size 0 and follow their
-    source's rate; a source without any word has target 0 and none of its documents is taken.
+    Documents without words have size 0 and follow their source's rule. A source without any word has
+    target 0 and none of its documents is taken.
     """
     targets = source_targets(sized, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    placed = row_numbers(sized, [("size", True), ("tie", True)], "place", ["no_name", "name"])
-    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("no_name"), F.col("name")), 11) / F.lit(float(2**53))
-    joined = placed.join(targets, ["no_name", "name"]).withColumn("rate", rate).withColumn("start", start)
-    part = F.col("rate") - F.floor("rate")
-    extra = F.floor(F.col("place") * part + F.col("start")) - F.floor((F.col("place") - 1) * part + F.col("start"))
-    return joined.withColumn("copies", (F.floor("rate") + extra).cast("long")).drop("rate", "start", "place")
+    targets = materialize(targets.withColumn("times", F.floor(rate)).withColumn("lacking", F.col("target") - F.col("times") * F.col("source_size")))
+    places = sized.groupBy("no_name", "name", "place").agg(F.sum("size").alias("size"))
+    drawn = cumulative_sums(places, [("place", True)], {"upto": F.col("size")}, ["no_name", "name"])
+    # a place is drawn if that brings the sum closer to what is lacking
+    nearer = drawn.join(targets.where("lacking > 0"), ["no_name", "name"]).where("2 * upto - size <= 2 * lacking")
+    cuts = nearer.groupBy("no_name", "name").agg(F.max("place").alias("cut"))
+    return materialize(targets.join(cuts, ["no_name", "name"], "left").drop("lacking"))
+
+
+COPIES = "times + if(place <= cut, 1, 0)"  # no document of a source without a cut gets one more
 
 
-def _source(df: DataFrame, source: str) -> dict:
-    return {"no_name": F.col(source).isNull(), "name": F.coalesce(F.col(source).cast("string"), F.lit(""))}
+def _drawn(key: str, text: str, source: str, seed: str) -> dict:
+    """Working columns of a document: its source, where null has a mark of its own, and its place in the draw."""
+    return {
+        "no_name": F.col(source).isNull(),
+        "name": F.coalesce(F.col(source).cast("string"), F.lit("")),
+        "place": F.xxhash64(F.lit(seed), F.col(key), F.col(text)),
+    }
 
 
-def mix(df: DataFrame, text: str = "text", source: str = "source", **how) -> DataFrame:
-    """The mixed corpus: every input row as often as it is taken, with the input's columns."""
-    work = packed(df, size=word_count(text), tie=F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), **_source(df, source))
-    planned = plan_copies(work, **how).where("copies > 0")
-    return planned.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: str = "mix", **how) -> DataFrame:
+    """The mixed corpus: every input row as often as it is taken, with the input's columns.
+
+    Rows with equal key and text share a place in the draw. An empty table gives an empty mix.
+    """
+    drawn = _drawn(key, text, source, seed)
+    sized = materialize(df.select(word_count(text).alias("size"), *[c.alias(n) for n, c in drawn.items()]))
+    rules = copy_rules(sized, **how).drop("source_size", "target")
+    taken = packed(df, **drawn).join(rules, ["no_name", "name"]).select("row", F.expr(COPIES).alias("copies")).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document of ``documents`` the mix takes, and its source's size and target."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sized = materialize(docs.select("doc_id", word_count("text").alias("size"), F.xxhash64("doc_id").alias("tie"), *[c.alias(n) for n, c in _source(docs, "source").items()]))
-    return plan_copies(sized).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
-    )
+    drawn = _drawn("doc_id", "text", "source", "mix")
+    sized = materialize(docs.select("doc_id", word_count("text").alias("size"), *[c.alias(n) for n, c in drawn.items()]))
+    planned = sized.join(copy_rules(sized), ["no_name", "name"]).withColumn("copies", F.expr(COPIES).cast("long"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

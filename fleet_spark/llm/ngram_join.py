@@ -79,7 +79,7 @@ def _sets(n: int):
     def build(data, offsets):
         sets, first = ngram_sets(data, offsets, n)
         rows = [sets[a:b] for a, b in zip(first[:-1], first[1:])]
-        counts = [np.bincount((r >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.uint16).tobytes() for r in rows]
+        counts = [np.bincount((r >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.uint32).tobytes() for r in rows]
         return [[r.tobytes() for r in rows], counts]
 
     return build
@@ -128,7 +128,7 @@ def _searched(percent: int):
     def search(table):
         table, edges = block_edges(table, IN_BLOCK)
         ids, root, part, one, two = (table[c].to_numpy() for c in ("id", "root", "part", "one", "two"))
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS)
         pairs = [np.zeros((2, 0), np.int64)]
         for i, j in zip(edges[:-1], edges[1:]):
             left, right = (i + np.flatnonzero(part[i:j] == side) for side in (one[i], two[i]))
@@ -184,13 +184,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
 def without_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
     """One document of each component, unchanged: the one with the smallest key, nulls last. Keys may repeat."""
-    work = packed(df, key=F.col(f"`{key}`"), text=F.col(f"`{text}`").cast("string"))
-    rows = materialize(work.withColumn("at", F.monotonically_increasing_id()))
-    linked = near_duplicates(rows, "at", "text", **how).where("component < id").select(F.col("id").alias("at"), "component")
+    rows = materialize(packed(df, at=F.monotonically_increasing_id()))
+    linked = near_duplicates(rows, "at", f"row.`{text}`", **how).where("component < id").select(F.col("id").alias("at"), "component")
     linked = materialize(linked)
     members = linked.unionByName(linked.select(F.col("component").alias("at"), "component").distinct())
     order = F.struct(F.col("key").isNull(), "key", "at")
-    kept = rows.select("at", "key").join(members, "at").groupBy("component").agg(F.min(order)["at"].alias("at"))
+    kept = rows.select("at", F.col(f"row.`{key}`").alias("key")).join(members, "at").groupBy("component").agg(F.min(order)["at"].alias("at"))
     gone = members.join(kept, "at", "left_anti").select("at")
     return rows.join(gone, "at", "left_anti").select("row.*")
 
