@@ -75,7 +75,9 @@ def cumulative_sums(
     running = Window.partitionBy(_PART, *groups).orderBy(*[sort_column(c, asc) for c, asc in order]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    joined = ranged.join(F.broadcast(offsets), [_PART, *groups], "inner")
+    # without groups there is one offset per range partition; with groups there may be many, so their written size decides
+    offsets = materialize(offsets) if groups else F.broadcast(offsets)
+    joined = ranged.join(offsets, [_PART, *groups], "inner")
     out = joined.select(
         *df.columns,
         *[(F.sum(v).over(running) + F.col(f"{v}_off")).alias(o) for o, v in value_names.items()],
@@ -107,7 +109,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list:
     holds the ranks below its running count. Returns Python floats, None when the column has no value.
     """
     counts = df.select(F.col(column).cast("double").alias("x")).where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("rows"))
-    upto = materialize(cumulative_sums(counts, [("x", True)], {"upto": F.col("rows")}))
+    upto = cumulative_sums(counts, [("x", True)], {"upto": F.col("rows")})
     n = upto.agg(F.max("upto")).first()[0]
     if n is None:
         return [None for _ in probs]
