@@ -17,7 +17,7 @@ from fleet_spark.operators.ranking import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sets ``lang`` to the predicted language; documents without text or letters go."""
     named = language.predicted(docs, language.fit(docs)).where(F.col("language") != language.NO_LANGUAGE)
-    return named.select("row.*", "language").withColumn("lang", F.col("language")).select(*docs.columns)
+    return named.select(*[F.col("language" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
