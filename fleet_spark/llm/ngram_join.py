@@ -3,8 +3,8 @@
 1. Texts with equal sets form one class, and one document stands for it.
 2. Classes are dealt into cells by ``BANDS`` keys of ``ROWS`` minimum hashes each. Two sets with a
    similarity of 0.75 share no cell with a chance of 3 in 10 billion, and more similar ones with less.
-3. Each member of a cell is compared with the cell's first one. That links most copies of a
-   text in a number of steps proportional to their number.
+3. Each set is compared with the lowest of the first members of its cells, then with those among the others that
+   are still unconnected with it. That links most copies of a text in steps proportional to their number.
 4. Cells that still hold members of several components are searched in full: n-grams are hashed into
    ``GROUPS`` groups, a set's counts per group are a point, and the points are packed into an R-tree.
    The sum of the smaller coordinates bounds what two sets, or a set and all sets below a node, can
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from fleet_spark.llm.blocks import block_edges, cells, paired_parts
 from fleet_spark.llm.components import components
-from fleet_spark.llm.rows import packed
+from fleet_spark.llm.rows import bucketed, packed
 from fleet_spark.llm.text import VISIBLE, annotated, mixed, words
 from fleet_spark.operators.ranking import materialize
 
@@ -164,15 +164,23 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
     shared = materialize(entries.join(firsts, ["band", "cell"]))
     wanted = shared.select("id").distinct()
     fields = {"set": T.BinaryType(), "counts": T.BinaryType()}
-    sets = materialize(annotated(docs.join(wanted, "id"), "body", fields, lambda: _sets(n), ["id"]).select("row.id", *fields))
+    sets = bucketed(annotated(docs.join(wanted, "id"), "body", fields, lambda: _sets(n), ["id"]).select("row.id", *fields), "id")
 
     def verified(pairs: DataFrame) -> DataFrame:
         side = lambda c: sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}"))
         return materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(_verified(percent), "a long, b long"))
 
-    links = verified(shared.where("a < id").select("a", F.col("id").alias("b")))
-    roots = components(links)
-    known = shared.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    def rooted(links: DataFrame) -> DataFrame:
+        roots = components(links).withColumnRenamed("node", "id")
+        return shared.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+    # most members link with the lowest of all first ones that they meet; only the others need to try the rest
+    links = verified(shared.where("a < id").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")).select("a", "b"))
+    known = materialize(rooted(links))
+    firsts = known.select(F.col("id").alias("a"), F.col("root").alias("first_root")).distinct()
+    apart = known.join(firsts, "a").where("a < id and root != first_root")
+    links = materialize(links.unionByName(verified(apart.select("a", F.col("id").alias("b")))))
+    known = materialize(rooted(links))
     open_cells = known.groupBy("band", "cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = known.join(open_cells.select("band", "cell"), ["band", "cell"]).select("band", "cell", "id", "root")
     met = paired_parts(left, ["band", "cell"], "id", BLOCK).join(sets.select("id", "counts"), "id")
@@ -184,13 +192,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
 def without_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
     """One document of each component, unchanged: the one with the smallest key, nulls last. Keys may repeat."""
-    rows = materialize(packed(df, at=F.monotonically_increasing_id()))
+    rows = bucketed(packed(df, at=F.monotonically_increasing_id()), "at")
     linked = near_duplicates(rows, "at", f"row.`{text}`", **how).where("component < id").select(F.col("id").alias("at"), "component")
     linked = materialize(linked)
     members = linked.unionByName(linked.select(F.col("component").alias("at"), "component").distinct())
     order = F.struct(F.col("key").isNull(), "key", "at")
     kept = rows.select("at", F.col(f"row.`{key}`").alias("key")).join(members, "at").groupBy("component").agg(F.min(order)["at"].alias("at"))
-    gone = members.join(kept, "at", "left_anti").select("at")
+    gone = materialize(members.join(kept, "at", "left_anti").select("at"))
     return rows.join(gone, "at", "left_anti").select("row.*")
 
 
