@@ -7,7 +7,7 @@ scenario. The defaults below are the scenario the analyses are calibrated on.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # List price in USD by fleet segment (size class); other segments use the default.
 SEGMENT_LIST_PRICE = {"A": 16000.0, "B": 20000.0, "C": 25000.0, "D": 32000.0, "E": 45000.0, "F": 60000.0}
@@ -98,6 +98,7 @@ class Scenario:
     n_clusters: int = 4
     kmeans_starts: int = 10
     seed: int = 42
+    max_fit_vehicles: int = 200_000  # more training vehicles than this are sampled; all test vehicles are scored
     test_share: float = 0.2
     threshold: float = 0.5
     ridge_alpha: float = 1.0
@@ -115,5 +116,15 @@ class Scenario:
     segment_insurance: dict = field(default_factory=lambda: dict(SEGMENT_INSURANCE))
     parking_by_tier: dict = field(default_factory=lambda: dict(PARKING_BY_TIER))
 
+    def as_of(self, anchor: str) -> "Scenario":
+        """The same windows with ``anchor`` ('YYYY-MM') as the last observation month."""
+        places = [12 * int(m[:4]) + int(m[5:]) - 1 for m in (anchor, self.observe_end)]
+        moved = {}
+        for name in ("observe_start", "observe_end", "outcome_start", "outcome_end"):
+            month = getattr(self, name)
+            at = 12 * int(month[:4]) + int(month[5:]) - 1 + places[0] - places[1]
+            moved[name] = f"{at // 12:04d}-{at % 12 + 1:02d}"
+        return replace(self, **moved)
+
 
 DEFAULT = Scenario()

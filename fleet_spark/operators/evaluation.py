@@ -117,6 +117,30 @@ def roc_curve(scored: DataFrame, label: str, score: str, group_by: Sequence[str]
     return start.unionByName(points)
 
 
+def ranking_quality(scored: DataFrame, label: str, score: str, key: str, group: str) -> DataFrame:
+    """Per group, not rounded: size, share of positives, AUC, lift of the top decile and share of positives in the top three."""
+    sizes = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("vehicles"), F.sum(F.col(label).cast("long")).alias("_positives")
+    )
+    ranked = row_numbers(scored, [(score, False), (key, True)], "_rank", group_by=[group])
+    binned = ranked.join(F.broadcast(sizes), group).withColumn("_decile", equal_count_bin("_rank", "vehicles", 10))
+    top = binned.groupBy(group).agg(
+        F.count_if(F.col("_decile") == 1).alias("_first"),
+        F.sum(F.when(F.col("_decile") == 1, F.col(label).cast("long"))).alias("_first_positives"),
+        F.coalesce(F.sum(F.when(F.col("_decile") <= 3, F.col(label).cast("long"))), F.lit(0)).alias("_top_positives"),
+    )
+    rate = safe_divide("_positives", "vehicles")
+    joined = sizes.join(top, group).join(auc_by_group(scored, label, score, [group]), group)
+    return joined.select(
+        group,
+        "vehicles",
+        rate.alias("positive_rate"),
+        "auc",
+        safe_divide(safe_divide("_first_positives", "_first"), rate).alias("top_decile_lift"),
+        safe_divide("_top_positives", "_positives").alias("top30_capture"),
+    )
+
+
 def decile_lift(scored: DataFrame, label: str, score: str, key: str, bins: int = 10) -> DataFrame:
     """Deciles of descending score (1 = riskiest): size, positives, mean score, rate, lift and capture."""
     ranked = row_numbers(scored, [(score, False), (key, True)], "_rank")

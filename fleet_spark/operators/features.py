@@ -1,13 +1,15 @@
 """Vehicle activity features for segmentation and churn.
 
 All per-vehicle features come from one ``groupBy`` over vehicle-month rows with
-conditional aggregates: observation-window features only read observation months,
-and the churn label only reads outcome months, so no outcome month can leak into a
-feature and no second pass or self-join is needed.
+conditional aggregates on how long before the anchor a month lies: features only read
+months up to the anchor and the churn label only those after it, so no outcome month can
+leak into a feature and no second pass or self-join is needed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +43,14 @@ def _money(cents: Column) -> Column:
     return cents.cast("double") / F.lit(100.0)
 
 
-def vehicle_features(activity: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
-    """RFM, trend and label columns per vehicle with at least one observation month."""
-    anchor = month_index(cfg.observe_end)
-    rows = month_window(activity, cfg.observe_start, cfg.outcome_end).select(
-        "vehicle_id", "month", "maintenance", month_to_index("month").alias("_idx")
-    )
-    observed = F.col("month") <= F.lit(cfg.observe_end)
-    b = F.lit(anchor) - F.col("_idx")
+def _activity_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """RFM, trend and label columns per key from vehicle-months with ``_back``: months before the anchor.
+
+    Months after the anchor have a negative ``_back`` and only decide the label. Keys without a month up
+    to the anchor get no row.
+    """
+    b = F.col("_back")
+    observed = b >= 0
     cents = _cents(F.col("maintenance"))
 
     def window_count(cond: Column) -> Column:
@@ -57,13 +59,13 @@ def vehicle_features(activity: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
     def window_cents(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(observed & cond, cents)), F.lit(0))
 
-    agg = rows.groupBy("vehicle_id").agg(
+    agg = rows.groupBy(*keys).agg(
         F.count_if(observed).alias("frequency"),
         F.sum(F.when(observed, cents)).alias("_cents"),
         F.max(F.when(observed, F.col("maintenance"))).alias("max_maintenance"),
         F.stddev_samp(F.when(observed, F.col("maintenance"))).alias("_std"),
-        F.max(F.when(observed, F.col("_idx"))).alias("_last"),
-        F.min(F.when(observed, F.col("_idx"))).alias("_first"),
+        F.min(F.when(observed, b)).alias("_last"),
+        F.max(F.when(observed, b)).alias("_first"),
         window_count(b < 3).alias("active_months_last3m"),
         window_cents(b < 3).alias("_c3"),
         window_count(b < 6).alias("active_months_last6m"),
@@ -72,19 +74,19 @@ def vehicle_features(activity: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
         window_cents(b >= 9).alias("_ce9"),
         window_count(b < 9).alias("active_months_late9m"),
         window_cents(b < 9).alias("_cl9"),
-        F.count_if(F.col("month") >= F.lit(cfg.outcome_start)).alias("_outcome_months"),
+        F.count_if(b < 0).alias("_outcome_months"),
     )
     agg = agg.where(F.col("frequency") > 0)
-    tenure = F.lit(anchor) - F.col("_first") + F.lit(1)
+    tenure = F.col("_first") + F.lit(1)
     maint_early, maint_late = _money(F.col("_ce9")), _money(F.col("_cl9"))
     return agg.select(
-        "vehicle_id",
+        *keys,
         "frequency",
         round_half_even(_money(F.col("_cents")), 2).alias("monetary"),
         round_half_even(_money(F.col("_cents")) / F.col("frequency"), 2).alias("avg_maintenance"),
         round_half_even("max_maintenance", 2).alias("max_maintenance"),
         round_half_even(F.coalesce(F.col("_std"), F.lit(0.0)), 2).alias("std_maintenance"),
-        (F.lit(anchor) - F.col("_last")).cast("long").alias("recency_months"),
+        F.col("_last").cast("long").alias("recency_months"),
         tenure.cast("long").alias("tenure_months"),
         round_half_even(F.col("frequency") / tenure, 3).alias("active_density"),
         "active_months_last3m",
@@ -103,6 +105,29 @@ def vehicle_features(activity: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
     )
 
 
+def vehicle_features(activity: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
+    """RFM, trend and label columns per vehicle with at least one observation month."""
+    rows = month_window(activity, cfg.observe_start, cfg.outcome_end)
+    rows = rows.where((F.col("month") <= F.lit(cfg.observe_end)) | (F.col("month") >= F.lit(cfg.outcome_start)))
+    back = F.lit(month_index(cfg.observe_end)) - month_to_index("month")
+    return _activity_features(rows.select("vehicle_id", "maintenance", back.alias("_back")), ["vehicle_id"])
+
+
+def anchored_features(activity: DataFrame, anchors: Sequence[str], cfg: Scenario = DEFAULT) -> DataFrame:
+    """``vehicle_features`` as of several anchor months at once, with the month as ``anchor_month``.
+
+    A vehicle-month is copied to those anchors only whose observation or outcome window holds it, and one
+    ``groupBy`` serves all of them.
+    """
+    before = month_index(cfg.observe_end) - month_index(cfg.observe_start)
+    after = month_index(cfg.outcome_end) - month_index(cfg.observe_end)
+    back = lambda anchor: anchor - month_to_index("month")
+    held = F.filter(F.array(*[F.lit(month_index(a)) for a in anchors]), lambda a: back(a).between(-after, before))
+    rows = activity.select("vehicle_id", "month", "maintenance", F.explode(held).alias("_anchor"))
+    rows = rows.select(index_to_month("_anchor").alias("anchor_month"), "vehicle_id", "maintenance", back(F.col("_anchor")).alias("_back"))
+    return _activity_features(rows, ["anchor_month", "vehicle_id"])
+
+
 RFM_COLUMNS = (
     "vehicle_id",
     "frequency",
@@ -138,10 +163,10 @@ CHURN_FEATURE_COLUMNS = RFM_COLUMNS + (
 ) + ATTRIBUTE_COLUMNS + ("churned",)
 
 
-def churn_features(features: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per observed vehicle: RFM and trend features, its attributes and the churn label."""
+def churn_features(features: DataFrame, vehicles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per observed vehicle: RFM and trend features, its attributes and the churn label, after columns ``keep``."""
     v = vehicles.select("vehicle_id", *ATTRIBUTE_COLUMNS)
-    return features.join(v, "vehicle_id", "inner").select(*CHURN_FEATURE_COLUMNS)
+    return features.join(v, "vehicle_id", "inner").select(*keep, *CHURN_FEATURE_COLUMNS)
 
 
 def rolling_rfm_snapshots(activity: DataFrame, first_anchor: str, last_anchor: str, observe_months: int = 18, outcome_months: int = 8) -> DataFrame:

@@ -12,6 +12,7 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -68,6 +69,14 @@ def seeded_split(
     return ranked.withColumn("is_test", F.col("_r") <= quota).drop("_h", "_r")
 
 
+def bounded_rows(df: DataFrame, key: str, most: int, seed: int = 42) -> DataFrame:
+    """All rows if there are at most ``most``, else about that many, drawn by a seeded hash of the key."""
+    n = df.count()
+    if n <= most:
+        return df
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 30)) < F.lit(int((1 << 30) * most / n)))
+
+
 @dataclass
 class FeatureSpec:
     """Learnt feature transformation: scaled numerics then one 0/1 column per training category."""
@@ -145,6 +154,62 @@ def fit_ridge(train_features: DataFrame, label: str, alpha: float = 1.0):
     return lr.fit(train_features)
 
 
+def content_folds(df: DataFrame, key: str, folds: int = 5, seed: int = 42) -> Column:
+    """Fold 1..folds of each row by a seeded hash of all it holds but its key, so that equal entries share a fold."""
+    content = [F.col(c) for c in df.columns if c != key]
+    return (F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(folds)) + 1).cast("int")
+
+
+def _ridge_from_sums(n: float, sums: np.ndarray, products: np.ndarray, scaled: int, alpha: float) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients from sums over rows of features followed by the label; the first ``scaled`` are standardised."""
+    mean = sums / n
+    spread = products - n * np.outer(mean, mean)
+    scale = np.ones(len(mean) - 1)
+    deviation = np.sqrt(np.maximum(np.diag(spread)[:scaled], 0) / n)
+    constant = deviation <= 1e-9 * (1 + np.abs(mean[:scaled]))
+    scale[:scaled] = np.where(constant, 1.0, deviation)
+    left = spread[:-1, :-1] / np.outer(scale, scale) + alpha * np.eye(len(scale))
+    coefficients = np.linalg.solve(left, spread[:-1, -1] / scale) / scale
+    return float(mean[-1] - coefficients @ mean[:-1]), coefficients
+
+
+def cross_fitted_ridge(
+    df: DataFrame, label: str, fold: str, numerics: Sequence[str], categoricals: Sequence[str], alpha: float = 1.0
+) -> DataFrame:
+    """Adds ``prediction``: that of the ridge model fitted on all folds but the row's own.
+
+    The normal equations are summed once per fold; each fit takes the total less its own fold, so the rows are
+    read for sums once, however many folds there are. Without rows in the other folds the prediction is null.
+    """
+    spec = fit_feature_spec(df, numerics, categoricals)
+    centre = df.agg(*[F.avg(F.col(c).cast("double")) for c in [*numerics, label]]).first()
+    centre = [c or 0.0 for c in centre]  # sums of centred values keep their precision
+    raw = [F.col(c).cast("double") - F.lit(m) for c, m in zip(numerics, centre)] + spec.columns()[len(numerics):]
+    values = [*raw, F.col(label).cast("double") - F.lit(centre[-1])]
+    d = len(values)
+    rows = df.select(F.col(fold).alias("_fold"), *[v.alias(f"_{i}") for i, v in enumerate(values)])
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    summed = rows.groupBy("_fold").agg(
+        F.count(F.lit(1)).cast("double"), *[F.sum(f"_{i}") for i in range(d)], *[F.sum(F.col(f"_{i}") * F.col(f"_{j}")) for i, j in pairs]
+    ).collect()  # one row per fold
+    sums = {r[0]: np.array(r[1:], np.float64) for r in summed}
+    total = sum(sums.values(), np.zeros(1 + d + len(pairs)))
+    models = []
+    for k, own in sums.items():
+        rest = total - own
+        if rest[0] > 0:
+            products = np.zeros((d, d))
+            for (i, j), v in zip(pairs, rest[1 + d :]):
+                products[i, j] = products[j, i] = v
+            intercept, coefficients = _ridge_from_sums(rest[0], rest[1 : 1 + d], products, len(numerics), alpha)
+            models.append((k, intercept + centre[-1], coefficients.tolist()))
+    fitted = df.sparkSession.createDataFrame(models, "_fold int, _intercept double, _coefficients array<double>")
+    terms = F.zip_with(F.array(*raw), "_coefficients", lambda x, w: x * w)
+    joined = df.join(F.broadcast(fitted), F.col(fold) == F.col("_fold"), "left")
+    prediction = F.col("_intercept") + F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+    return joined.withColumn("prediction", prediction).select(*df.columns, "prediction")
+
+
 def fit_logistic(train_features: DataFrame, label: str, c: float = 1.0, max_iter: int = 1000):
     """L2 logistic regression minimising sum of log losses + ||w||^2 / (2C) (intercept free)."""
     n = train_features.count()

@@ -228,3 +228,71 @@ def loss_making_segments(segments: DataFrame) -> DataFrame:
         .select("segment", "avg_est_profit", "avg_total_cost", "avg_est_revenue")
         .orderBy("avg_est_profit", "segment")
     )
+
+
+def profit_gap_by_city(profit: DataFrame) -> DataFrame:
+    """Why each home city's mean profit differs from the fleet's, as four effects that add up to the gap.
+
+    The mix effect is what the city's segments earn fleet-wide; the others compare its parking, repairs and
+    depreciation with the fleet's mean in the same segments. Revenue and insurance are equal within a
+    segment. Rows are summed per city and segment first; all else runs over those few rows.
+    """
+    parts = {"profit": "est_monthly_profit", "parking": "parking", "maintenance": "maintenance_capped", "depreciation": "depreciation"}
+    rows = profit.where("est_monthly_profit is not null and city_id is not null")
+    cells = rows.groupBy("city_id", "segment").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(k) for k, c in parts.items()])
+    fleet, segment = Window.partitionBy(F.lit(0)), Window.partitionBy("segment")
+    usual = {k: F.col("n") * F.sum(k).over(segment) / F.sum("n").over(segment) for k in parts}
+    cells = cells.select("*", *[c.alias(f"usual_{k}") for k, c in usual.items()], (F.sum("profit").over(fleet) / F.sum("n").over(fleet)).alias("fleet_mean"))
+    mean = lambda c: F.sum(c) / F.sum("n")
+    effect = lambda k: (mean(f"usual_{k}") - mean(k)).alias(f"{k}_effect")
+    return cells.groupBy("city_id").agg(
+        F.sum("n").alias("vehicle_months"),
+        (mean("profit") - F.max("fleet_mean")).alias("gap"),
+        (mean("usual_profit") - F.max("fleet_mean")).alias("mix_effect"),
+        *[effect(k) for k in list(parts)[1:]],
+    ).orderBy("gap", "city_id")
+
+
+def vehicle_cost_audit(profit: DataFrame) -> DataFrame:
+    """Vehicles that cost more than they earn, largest loss first.
+
+    ``incident`` marks those that lose money only through repairs above the cap, ``persistent`` the others.
+    """
+    vehicles = profit.where("est_monthly_profit is not null").groupBy("vehicle_id").agg(
+        F.any_value("segment").alias("segment"),
+        F.any_value("city_id").alias("city_id"),
+        F.count(F.lit(1)).alias("months"),
+        F.sum("est_monthly_revenue").alias("revenue"),
+        F.sum("total_cost").alias("total_cost"),
+        F.sum("total_cost_capped").alias("_capped"),
+        F.count_if(F.col("maintenance") > F.col("maintenance_cap")).alias("months_over_cap"),
+        F.min(F.struct(-F.col("maintenance"), "month"))["month"].alias("top_month"),
+    )
+    judged = vehicles.withColumn("loss", F.col("total_cost") - F.col("revenue")).withColumn("capped_loss", F.col("_capped") - F.col("revenue"))
+    return judged.where("loss > 0").select(
+        "vehicle_id", "segment", "city_id", "months", "revenue", "total_cost", "loss", "capped_loss", "months_over_cap", "top_month",
+        F.when(F.col("capped_loss") <= 0, "incident").otherwise("persistent").alias("cause"),
+    ).orderBy(F.col("loss").desc(), "vehicle_id")
+
+
+# What each assumption drives, and whether more of it raises (1) or lowers (-1) profit.
+SCENARIO_DRIVERS = {"utilization": ("est_monthly_revenue", 1), "purchase_price": ("depreciation", -1), "insurance": ("insurance", -1), "parking": ("parking", -1)}
+
+
+def scenario_sensitivity(profit: DataFrame) -> DataFrame:
+    """Mean profit per segment if one assumption is 20% lower or higher, and the factor at which it breaks even."""
+    means = profit.where("est_monthly_profit is not null").groupBy("segment").agg(
+        F.avg("est_monthly_profit").alias("base_profit"), *[F.avg(c).alias(k) for k, (c, _) in SCENARIO_DRIVERS.items()]
+    )
+    each = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("parameter"), F.col(k).alias("monthly_amount"), F.lit(sign).alias("sign"))
+        for k, (_, sign) in SCENARIO_DRIVERS.items()
+    ])).alias("p")
+    rows = means.select("segment", "base_profit", each).select("segment", "base_profit", "p.*")
+    change = F.col("sign") * F.col("monthly_amount")
+    return rows.select(
+        "segment", "parameter", "monthly_amount", "base_profit",
+        (F.col("base_profit") - 0.2 * change).alias("profit_minus20"),
+        (F.col("base_profit") + 0.2 * change).alias("profit_plus20"),
+        (1 - safe_divide("base_profit", change)).alias("breakeven_factor"),
+    ).orderBy("segment", "parameter")

@@ -363,9 +363,12 @@ def rfm_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean recency, frequency, spend and churn rate of each K-means cluster."""
-    c = churn_data(spark, data_dir)
-    assigned, _ = c.kmeans
-    joined = assigned.select("vehicle_id", "cluster").join(c.features, "vehicle_id")
+    return cluster_profile_of(churn_data(spark, data_dir))
+
+
+def cluster_profile_of(data: ChurnData) -> DataFrame:
+    assigned, _ = data.kmeans
+    joined = assigned.select("vehicle_id", "cluster").join(data.features, "vehicle_id")
     return segmentation.group_profile(joined, "cluster")
 
 
@@ -423,21 +426,26 @@ FROM m
 """
 
 
-_DATA_CACHE: dict = {}
+class _Latest:
+    """Results by application, data folder and scenario, each kept until the folder's invoice files change."""
 
+    def __init__(self):
+        self._kept: dict = {}
 
-def _input_key(spark: SparkSession, data_dir: str, cfg: Scenario) -> tuple:
-    """Names one input: an application, the invoice files as they are now, and the scenario."""
-    files = input_version(spark, table_path(data_dir, INVOICES))
-    return spark.sparkContext.applicationId, data_dir, files, repr(cfg)
+    def get(self, spark: SparkSession, data_dir: str, cfg: Scenario, build):
+        files = input_version(spark, table_path(data_dir, INVOICES))
+        key = spark.sparkContext.applicationId, data_dir, repr(cfg)
+        if key not in self._kept or self._kept[key][0] != files:
+            self._kept[key] = files, build()
+        return self._kept[key][1]
+
+
+_DATA, _MODELS = _Latest(), _Latest()
 
 
 def churn_data(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) -> ChurnData:
     """Churn features of a data folder, materialised once for each state of its invoice files."""
-    key = _input_key(spark, data_dir, cfg)
-    if key not in _DATA_CACHE:
-        _DATA_CACHE[key] = ChurnData(spark, data_dir, cfg)
-    return _DATA_CACHE[key]
+    return _DATA.get(spark, data_dir, cfg, lambda: ChurnData(spark, data_dir, cfg))
 
 
 def churn_split(data: ChurnData) -> DataFrame:
@@ -446,13 +454,17 @@ def churn_split(data: ChurnData) -> DataFrame:
 
 
 class ChurnModels:
-    """One stratified split and the six fitted churn models, with their test-set scores."""
+    """One stratified split and the six fitted churn models, with their test-set scores.
+
+    At most about ``max_fit_vehicles`` training vehicles are used to fit; every test vehicle is scored.
+    """
 
     def __init__(self, data: ChurnData):
         self.data = data
         cfg = data.cfg
         self.split = materialize(churn_split(data))
-        self.train = self.split.where(~F.col("is_test")).withColumn("label", F.col("churned").cast("double"))
+        train = self.split.where(~F.col("is_test")).withColumn("label", F.col("churned").cast("double"))
+        self.train = modeling.bounded_rows(train, "vehicle_id", cfg.max_fit_vehicles, cfg.seed)
         self.test = self.split.where(F.col("is_test")).withColumn("label", F.col("churned").cast("double"))
         self.specs = {
             name: modeling.fit_feature_spec(self.train, cols, CHURN_CATEGORICALS) for name, cols in FEATURE_SETS.items()
@@ -498,15 +510,9 @@ class ChurnModels:
         )
 
 
-_MODEL_CACHE: dict = {}
-
-
 def churn_models(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) -> ChurnModels:
     """Fitted churn models of a data folder, fitted once for each state of its invoice files."""
-    key = _input_key(spark, data_dir, cfg)
-    if key not in _MODEL_CACHE:
-        _MODEL_CACHE[key] = ChurnModels(churn_data(spark, data_dir, cfg))
-    return _MODEL_CACHE[key]
+    return _MODELS.get(spark, data_dir, cfg, lambda: ChurnModels(churn_data(spark, data_dir, cfg)))
 
 
 def _model_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -646,13 +652,16 @@ def churn_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary: population, churn rate, tier and cluster extremes, best model, targeting gains."""
-    cm = churn_models(spark, data_dir)
+    return risk_brief_of(churn_models(spark, data_dir))
+
+
+def risk_brief_of(cm: ChurnModels) -> DataFrame:
     feats = cm.data.features
     pop = feats.agg(F.count(F.lit(1)).alias("vehicles"), F.avg(F.col("churned").cast("double")).alias("churn_rate"))
-    tiers = tier_profile(spark, data_dir).collect()
-    clusters = cluster_profile(spark, data_dir).collect()
+    tiers = segmentation.group_profile(cm.data.scores, "asset_tier").collect()
+    clusters = cluster_profile_of(cm.data).collect()
     board = cm.leaderboard.first()
-    lift = churn_decile_lift(spark, data_dir).collect()
+    lift = evaluation.decile_lift(cm.best_scores(), "churned", "churn_probability", "vehicle_id").collect()
     by_decile = {r["decile"]: r for r in lift}
     first, last = (tiers[0], tiers[-1]) if tiers else (None, None)
     values = {

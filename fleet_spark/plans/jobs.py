@@ -159,16 +159,15 @@ def run_segmentation(spark: SparkSession, data: churn_plans.ChurnData, out_dir:
     return segments
 
 
-def run_churn_models(spark: SparkSession, data: churn_plans.ChurnData, out_dir: str) -> DataFrame:
-    """Six churn models on one split; writes lift, coefficients, importance and the risk list."""
-    cm = churn_plans.ChurnModels(data)
+def run_churn_models(spark: SparkSession, cm: churn_plans.ChurnModels, out_dir: str) -> DataFrame:
+    """Writes lift, coefficients, importance and the risk list of six fitted churn models; returns their leaderboard."""
     board = cm.leaderboard.drop("_auc")
     export.write_csv(board, f"{out_dir}/model_metrics")
     from fleet_spark.operators import evaluation
 
     export.write_csv(evaluation.decile_lift(cm.best_scores(), "churned", "churn_probability", "vehicle_id"), f"{out_dir}/decile_lift")
     export.write_csv(churn_plans.logistic_coefficients_of(cm, spark), f"{out_dir}/logistic_coefficients")
-    export.write_csv(churn_plans.permutation_importance(cm, data.cfg.permutation_repeats, data.cfg.seed), f"{out_dir}/permutation_importance")
+    export.write_csv(churn_plans.permutation_importance(cm, cm.data.cfg.permutation_repeats, cm.data.cfg.seed), f"{out_dir}/permutation_importance")
     churn_plans.risk_list_of(cm).write.parquet(f"{out_dir}/churn_risk_list")
     return board
 
@@ -240,8 +239,7 @@ def rfm_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole churn model job; returns the six-model leaderboard, best first."""
-    data = churn_plans.churn_data(spark, data_dir)
-    return run_churn_models(spark, data, scratch_path(spark, "churn-models"))
+    return run_churn_models(spark, churn_plans.churn_models(spark, data_dir), scratch_path(spark, "churn-models"))
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,10 +259,16 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps.append(("churn_features", f"{root}/churn_features", data.features.count()))
     segs = run_segmentation(spark, data, f"{root}/segmentation")
     steps.append(("segmentation", f"{root}/segmentation", segs.count()))
-    board = run_churn_models(spark, data, f"{root}/churn_models")
+    models = churn_plans.ChurnModels(data)
+    board = run_churn_models(spark, models, f"{root}/churn_models")
     steps.append(("churn_models", f"{root}/churn_models", board.count()))
-    for name, brief in (("profitability_brief", profitability_brief), ("churn_risk_brief", churn_plans.churn_risk_brief)):
-        brief(spark, data_dir).write.parquet(f"{root}/{name}")
+    profit = spark.read.parquet(f"{root}/profitability/vehicle_month_profit")
+    briefs = {
+        "profitability_brief": profit_brief_of(profit, metrics, data.cfg.utilization),
+        "churn_risk_brief": churn_plans.risk_brief_of(models),
+    }
+    for name, brief in briefs.items():
+        brief.write.parquet(f"{root}/{name}")
         steps.append((name, f"{root}/{name}", spark.read.parquet(f"{root}/{name}").count()))
     return spark.createDataFrame(
         [(i + 1, n, p, int(r)) for i, (n, p, r) in enumerate(steps)], "step int, job string, output string, rows bigint"
@@ -292,8 +296,12 @@ def profitability_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleet_spark.plans.profitability import _profitability
 
     p = _profitability(spark, data_dir)
-    ext = prof.profit_extremes(p.segments(), p.cities())
-    gain = pricing_plans.pricing_gain(pricing_plans.Pricing(spark, data_dir).metrics())
+    return profit_brief_of(p.profit, pricing_plans.Pricing(spark, data_dir).metrics(), p.inputs.cfg.utilization)
+
+
+def profit_brief_of(profit: DataFrame, metrics: DataFrame, utilization: float) -> DataFrame:
+    ext = prof.profit_extremes(prof.summarize_by_segment(profit), prof.summarize_by_city(profit))
+    gain = pricing_plans.pricing_gain(metrics)
 
     def pick(scope, extreme, col):
         return F.max(F.when((F.col("scope") == scope) & (F.col("extreme") == extreme), F.col(col)))
@@ -309,12 +317,12 @@ def profitability_brief(spark: SparkSession, data_dir: str) -> DataFrame:
         pick("city", "worst", "name").cast("long").alias("worst_city"),
         pick("city", "worst", "avg_est_profit").alias("worst_city_profit"),
     )
-    cap = p.capped.select("maintenance_cap").limit(1)
+    cap = profit.select("maintenance_cap").limit(1)
     out = one.crossJoin(cap).crossJoin(gain.select("mape_gain_points", "mape_gain_relative"))
     return out.select(
         "best_segment", "best_segment_profit", "best_segment_margin", "worst_segment", "worst_segment_profit",
         "best_city", "best_city_profit", "worst_city", "worst_city_profit", "maintenance_cap",
-        F.lit(p.inputs.cfg.utilization).alias("utilization"), "mape_gain_points", "mape_gain_relative",
+        F.lit(utilization).alias("utilization"), "mape_gain_points", "mape_gain_relative",
     )
 
 

@@ -37,3 +37,26 @@ SELECT coalesce(d.checkin_type, h.checkin_type) AS checkin_type, coalesce(d.ende
 FROM delays d FULL JOIN hits h ON d.checkin_type = h.checkin_type
 ORDER BY checkin_type
 """
+
+
+def rental_buffer_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals ruled out against late-return conflicts avoided, for minimum gaps of 30 to 720 minutes."""
+    return market.rental_buffer_tradeoff(assets.rental_activity_table(read_rentals(spark, data_dir)))
+
+
+RENTAL_BUFFER_TRADEOFF_SQL = f"""
+WITH ra AS ({RENTAL_ACTIVITY_TABLE_SQL.strip()}),
+known AS (
+  SELECT r.checkin_type, r.time_delta_with_previous_rental_minutes AS gap,
+    coalesce(p.delay_at_checkout_in_minutes > r.time_delta_with_previous_rental_minutes, false) AS conflict
+  FROM ra r LEFT JOIN ra p ON r.previous_ended_rental_id = p.rental_id
+),
+scoped AS (SELECT 'all' AS scope, * FROM known UNION ALL SELECT 'connect', * FROM known WHERE checkin_type = 'connect'),
+grid AS (
+  SELECT scope, CAST(m AS INTEGER) AS min_gap_minutes
+  FROM (VALUES ('all'), ('connect')) s(scope), (SELECT unnest(range(30, 721, 30)) AS m)
+)
+SELECT g.scope, g.min_gap_minutes, count(k.scope) AS rentals, count(*) FILTER (WHERE k.gap < min_gap_minutes) AS blocked_rentals,
+  count(*) FILTER (WHERE k.conflict) AS conflicts, count(*) FILTER (WHERE k.conflict AND k.gap < min_gap_minutes) AS avoided_conflicts
+FROM grid g LEFT JOIN scoped k ON g.scope = k.scope GROUP BY g.scope, g.min_gap_minutes ORDER BY g.scope, g.min_gap_minutes
+"""

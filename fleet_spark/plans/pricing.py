@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleet_spark.config import DEFAULT, EQUIPMENT_FLAGS, RENT_CATEGORICALS, RENT_NUMERIC_FEATURES, Scenario
 from fleet_spark.operators import evaluation, modeling, pricing
-from fleet_spark.operators.ranking import materialize
+from fleet_spark.operators.ranking import exact_quantiles, materialize
 from fleet_spark.plans.sqltext import r_even, r_exact
+from fleet_spark.session import scratch_path
 from fleet_spark.sources.store import read_table
 from fleet_spark.sources.tables import LISTINGS, path_exists, read_listings, table_path
 
@@ -133,6 +134,29 @@ class Pricing:
         return base.unionByName(ridge)
 
 
+def price_guidance(clean: DataFrame, cfg: Scenario = DEFAULT) -> tuple[DataFrame, dict]:
+    """Every cleaned listing with an expected rent that its own rent had no part in, and figures for monitoring.
+
+    Re-posted listings share a fold, so they cannot predict each other. The reference range spans the middle
+    80% of all residuals around the expected rent.
+    """
+    folded = clean.withColumn("fold", modeling.content_folds(clean, "listing_id", seed=cfg.seed))
+    numerics = [c for c in RENT_NUMERIC_FEATURES if c in clean.columns]
+    fitted = modeling.cross_fitted_ridge(folded, "rental_price_per_day", "fold", numerics, RENT_CATEGORICALS, cfg.ridge_alpha)
+    rent = F.col("rental_price_per_day")
+    fitted = materialize(fitted.select("listing_id", "fold", rent, F.col("prediction").alias("predicted_rent"), (rent - F.col("prediction")).alias("residual")))
+    low, high = exact_quantiles(fitted, "residual", [0.1, 0.9])
+    errors = fitted.agg(F.avg(F.abs(F.col("residual") / rent)) * 100, F.avg(F.abs("residual"))).first()
+    report = {"MAPE_pct": errors[0], "MAE": errors[1], "residual_q10": low, "residual_q90": high}
+    low, high = F.lit(low).cast("double"), F.lit(high).cast("double")
+    position = F.when(F.col("residual") < low, "below").when(F.col("residual") > high, "above").otherwise("within")
+    guidance = fitted.select(
+        "listing_id", "fold", "rental_price_per_day", "predicted_rent",
+        (F.col("predicted_rent") + low).alias("range_low"), (F.col("predicted_rent") + high).alias("range_high"), position.alias("position"),
+    )
+    return guidance, report
+
+
 def pricing_gain(metrics: DataFrame) -> DataFrame:
     """Baseline MAPE - ridge MAPE, in points and relative to the baseline."""
     agg = metrics.agg(
@@ -393,3 +417,17 @@ def rent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def pricing_model_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAPE improvement of the ridge model over the rule baseline."""
     return pricing_gain(Pricing(spark, data_dir).metrics())
+
+
+def guide_rents(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Price guidance job: writes the guidance table and its error figures, and returns the table."""
+    guidance, report = price_guidance(Pricing(spark, data_dir).clean)
+    guidance.write.parquet(f"{out_dir}/rent_guidance")
+    schema = ", ".join(f"{k} double" for k in report)
+    spark.createDataFrame([tuple(report.values())], schema).coalesce(1).write.json(f"{out_dir}/rent_guidance_errors")
+    return spark.read.parquet(f"{out_dir}/rent_guidance")
+
+
+def rent_guidance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily rent and reference range of every listing, marking those asked below or above it."""
+    return guide_rents(spark, data_dir, scratch_path(spark, "rent-guidance"))

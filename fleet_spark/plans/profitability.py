@@ -9,6 +9,7 @@ from fleet_spark.operators import profitability as prof
 from fleet_spark.operators.ranking import materialize
 from fleet_spark.plans.sqltext import CAPPED_CTES, STORE_CTES, capped_mean, money_mean, r_even, r_half_up, with_ctes
 from fleet_spark.plans.store import FleetInputs
+from fleet_spark.session import scratch_path
 
 
 class Profitability:
@@ -265,4 +266,85 @@ WHERE avg_est_profit < 0 ORDER BY avg_est_profit, segment
 )
 
 
+def city_profit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a home city earns more or less than the fleet: segment mix, parking, repairs or vehicle value."""
+    return prof.profit_gap_by_city(_profitability(spark, data_dir).profit)
+
+
+CITY_PROFIT_GAP_SQL = with_ctes(
+    STORE_CTES,
+    CAPPED_CTES,
+    """
+judged AS (SELECT * FROM profit_estimate WHERE est_monthly_profit IS NOT NULL AND city_id IS NOT NULL),
+compared AS (
+  SELECT city_id, est_monthly_profit AS profit, avg(est_monthly_profit) OVER () AS fleet,
+    avg(est_monthly_profit) OVER s AS usual, avg(parking) OVER s - parking AS parking,
+    avg(maintenance_capped) OVER s - maintenance_capped AS maintenance, avg(depreciation) OVER s - depreciation AS depreciation
+  FROM judged WINDOW s AS (PARTITION BY segment)
+)
+""",
+) + """
+SELECT city_id, count(*) AS vehicle_months, avg(profit) - any_value(fleet) AS gap, avg(usual) - any_value(fleet) AS mix_effect,
+  avg(parking) AS parking_effect, avg(maintenance) AS maintenance_effect, avg(depreciation) AS depreciation_effect
+FROM compared GROUP BY city_id ORDER BY gap
+"""
+
+
+def audit_vehicle_costs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Cost audit job: writes the list of vehicles that cost more than they earn and returns it, largest loss first."""
+    prof.vehicle_cost_audit(_profitability(spark, data_dir).profit).write.parquet(f"{out_dir}/vehicle_cost_audit")
+    return spark.read.parquet(f"{out_dir}/vehicle_cost_audit").orderBy(F.col("loss").desc(), "vehicle_id")
+
+
+def vehicle_cost_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that cost more than they earn, with one-off large repairs told from persistently high cost."""
+    return audit_vehicle_costs(spark, data_dir, scratch_path(spark, "cost-audit"))
+
+
+VEHICLE_COST_AUDIT_SQL = with_ctes(
+    STORE_CTES,
+    CAPPED_CTES,
+    """
+judged AS (
+  SELECT vehicle_id, any_value(segment) AS segment, any_value(city_id) AS city_id, count(*) AS months,
+    sum(est_monthly_revenue) AS revenue, sum(total_cost) AS total_cost, sum(total_cost_capped) AS capped,
+    count(*) FILTER (WHERE maintenance > maintenance_cap) AS months_over_cap,
+    arg_min(month, {'m': -maintenance, 'at': month}) AS top_month
+  FROM profit_estimate WHERE est_monthly_profit IS NOT NULL GROUP BY vehicle_id
+)
+""",
+) + """
+SELECT vehicle_id, segment, city_id, months, revenue, total_cost, total_cost - revenue AS loss, capped - revenue AS capped_loss,
+  months_over_cap, top_month, CASE WHEN capped - revenue <= 0 THEN 'incident' ELSE 'persistent' END AS cause
+FROM judged WHERE total_cost - revenue > 0 ORDER BY loss DESC, vehicle_id
+"""
+
+
+def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each segment's profit depends on utilisation, purchase price, insurance and parking."""
+    return prof.scenario_sensitivity(_profitability(spark, data_dir).profit)
+
+
+SCENARIO_SENSITIVITY_SQL = with_ctes(
+    STORE_CTES,
+    CAPPED_CTES,
+    """
+means AS (
+  SELECT segment, avg(est_monthly_profit) AS p, avg(est_monthly_revenue) AS r, avg(depreciation) AS d, avg(insurance) AS i, avg(parking) AS k
+  FROM profit_estimate WHERE est_monthly_profit IS NOT NULL GROUP BY segment
+),
+driven AS (
+  SELECT segment, p, 'utilization' AS parameter, r AS amount, r AS change FROM means
+  UNION ALL SELECT segment, p, 'purchase_price', d, -d FROM means
+  UNION ALL SELECT segment, p, 'insurance', i, -i FROM means
+  UNION ALL SELECT segment, p, 'parking', k, -k FROM means
+)
+""",
+) + """
+SELECT segment, parameter, amount AS monthly_amount, p AS base_profit, p - 0.2::DOUBLE * change AS profit_minus20,
+  p + 0.2::DOUBLE * change AS profit_plus20, 1 - p / nullif(change, 0) AS breakeven_factor
+FROM driven
+"""
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F",)]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleet_spark.sources.export import CSV_OPTIONS, read_csv
+
 INVOICE_SCHEMA = T.StructType(
     [
         T.StructField("invoice_id", T.LongType()),
@@ -99,8 +101,28 @@ def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, INVOICES), INVOICE_SCHEMA)
 
 
+def read_listing_export(spark: SparkSession, path: str) -> DataFrame:
+    """Market listings from the export as it is delivered: CSV files whose first, unnamed column is the listing id.
+
+    Columns are typed by the declared schema and found by the names in the header, in whatever order they
+    come; a missing or unknown one is an error. Text is kept as written, line breaks inside quotes included,
+    which is why one file is one task: a large export should come in several files.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"input not found: {path}")
+    header = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path).columns
+    types = {"_c0" if f.name == "listing_id" else f.name: f.dataType for f in LISTING_SCHEMA}
+    if set(header) != set(types):
+        raise ValueError(f"columns of {path} differ from the declared ones: {sorted(set(header) ^ set(types))}")
+    rows = read_csv(spark, path, T.StructType([T.StructField(c, types[c]) for c in header]))
+    return rows.withColumnRenamed("_c0", "listing_id").select(*LISTING_SCHEMA.names)
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market rental listings with their equipment flags."""
+    """Market rental listings with their equipment flags, from the landed table or else from the CSV export beside it."""
+    export = f"{data_dir.rstrip('/')}/{LISTINGS}.csv"
+    if not path_exists(spark, table_path(data_dir, LISTINGS)) and path_exists(spark, export):
+        return read_listing_export(spark, export)
     return read_input(spark, table_path(data_dir, LISTINGS), LISTING_SCHEMA)
 
 

@@ -41,9 +41,14 @@ def duck_rows(con, sql: str, digits: int = 9):
     return cols, rows_of(cur.fetchall(), digits)
 
 
-def first_difference(a: list[tuple], b: list[tuple]):
+def _close(x, y) -> bool:
+    return x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def first_difference(a: list[tuple], b: list[tuple], rounded: bool = True):
+    """The first pair of unequal rows; results that are not rounded may differ in their last digits."""
     for i, (x, y) in enumerate(zip(a, b)):
-        if x != y:
+        if x != y and (rounded or not all(map(_close, x, y))):
             return i, x, y
     if len(a) != len(b):
         return min(len(a), len(b)), None, None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-from fleet_spark.plans import churn, jobs, market, pricing, profitability, store
+from fleet_spark.plans import billing, churn, jobs, market, pricing, profitability, store
 
 TABLES = ("maintenance_invoices", "rental_listings", "rental_activity")
 
@@ -65,6 +65,12 @@ PAIRS = {
     "result_csv_roundtrip": (jobs.result_csv_roundtrip, jobs.RESULT_CSV_ROUNDTRIP_SQL),
     "rental_delay_profile": (market.rental_delay_profile, market.RENTAL_DELAY_PROFILE_SQL),
     "segment_profit_by_month": (profitability.segment_profit_by_month, profitability.SEGMENT_PROFIT_BY_MONTH_SQL),
+    "double_entered_invoices": (billing.double_entered_invoices, billing.DOUBLE_ENTERED_INVOICES_SQL),
+    "maintenance_accrual_job": (billing.maintenance_accrual_job, billing.MAINTENANCE_ACCRUAL_SQL),
+    "rental_buffer_tradeoff": (market.rental_buffer_tradeoff, market.RENTAL_BUFFER_TRADEOFF_SQL),
+    "city_profit_gap": (profitability.city_profit_gap, profitability.CITY_PROFIT_GAP_SQL),
+    "vehicle_cost_audit_job": (profitability.vehicle_cost_audit_job, profitability.VEHICLE_COST_AUDIT_SQL),
+    "scenario_sensitivity": (profitability.scenario_sensitivity, profitability.SCENARIO_SENSITIVITY_SQL),
 }
 
 
