@@ -51,8 +51,11 @@ def _earliest(value: str, order: Column) -> Column:
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
 
 
-def vehicle_asset(invoices: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
-    """One master row per vehicle: earliest known attributes, purchase price and purchase date.
+VEHICLE_COLUMNS = ("vehicle_id", "brand", "model", "segment", "fuel_type", "model_year", "city_id", "purchase_price", "purchase_date")
+
+
+def vehicle_master(invoices: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
+    """``vehicle_asset`` with two more facts from the same pass: the last invoice time and the workshop cities.
 
     Lines are ordered by invoice date (undated lines last), then invoice id. Repeated lines
     are identical and so cannot change an earliest value; no de-duplication shuffle is needed.
@@ -66,34 +69,33 @@ def vehicle_asset(invoices: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
         _earliest("Year", order).alias("model_year"),
         _earliest("CityID", order).alias("city_id"),
         F.min("InvoiceDate").alias("_first_date"),
+        F.max("InvoiceDate").alias("last_invoice"),
+        F.collect_set("CityID").alias("cities"),  # at most one entry per city
     )
-    return first.select(
-        "vehicle_id",
-        "brand",
-        "model",
-        "segment",
-        "fuel_type",
-        "model_year",
-        "city_id",
-        purchase_price_for_segment("segment", "model_year", cfg).alias("purchase_price"),
-        F.date_sub(F.to_date("_first_date"), cfg.purchase_lead_days).alias("purchase_date"),
-    )
+    price = purchase_price_for_segment("segment", "model_year", cfg).alias("purchase_price")
+    bought = F.date_sub(F.to_date("_first_date"), cfg.purchase_lead_days).alias("purchase_date")
+    return first.select("*", price, bought).select(*VEHICLE_COLUMNS, "last_invoice", "cities")
+
+
+def vehicle_asset(invoices: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
+    """One master row per vehicle: earliest known attributes, purchase price and purchase date."""
+    return vehicle_master(invoices, cfg).select(*VEHICLE_COLUMNS)
 
 
 def city_parking_tier(invoices: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
-    """Parking tier of each workshop city from its number of distinct vehicles.
+    """Parking tier of each workshop city from its number of distinct vehicles."""
+    pairs = invoices.where(F.col("CityID").isNotNull()).select(F.col("CityID").alias("city_id"), "CARID").distinct()
+    return parking_tiers(pairs, cfg)
+
+
+def parking_tiers(pairs: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
+    """Parking tier of each city from one row per city and vehicle that it serves.
 
     The cuts are the counts at 1-based positions max(n // 4, 1) and max(n // 2, 1) of the
     cities sorted by count, descending. The city set is small and fixed, so the cut
     window runs over one row per city only.
     """
-    counts = (
-        invoices.where(F.col("CityID").isNotNull())
-        .select("CityID", "CARID")
-        .distinct()
-        .groupBy(F.col("CityID").alias("city_id"))
-        .agg(F.count(F.lit(1)).alias("vehicles"))
-    )
+    counts = pairs.groupBy("city_id").agg(F.count(F.lit(1)).alias("vehicles"))
     everything = Window.partitionBy(F.lit(0))
     ordered = Window.partitionBy(F.lit(0)).orderBy(F.col("vehicles").desc(), F.col("city_id"))
     ranked = counts.withColumn("_pos", F.row_number().over(ordered)).withColumn("_n", F.count(F.lit(1)).over(everything))
@@ -194,13 +196,16 @@ def city_factor(invoices: DataFrame, monthly_rent: DataFrame) -> DataFrame:
 
 def disposal(invoices: DataFrame, vehicles: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
     """Vehicles whose latest dated invoice precedes the cutoff, with that date and residual value."""
-    last = invoices.groupBy(F.col("CARID").alias("vehicle_id")).agg(F.max("InvoiceDate").alias("_last"))
+    last = invoices.groupBy(F.col("CARID").alias("vehicle_id")).agg(F.max("InvoiceDate").alias("last_invoice"))
+    return disposed(last.join(vehicles.select("vehicle_id", "purchase_price"), "vehicle_id", "inner"), cfg)
+
+
+def disposed(vehicles: DataFrame, cfg: Scenario = DEFAULT) -> DataFrame:
+    """The disposal rows of vehicles whose ``last_invoice`` precedes the cutoff."""
     cutoff = F.lit(cfg.disposal_cutoff).cast("timestamp_ntz")
-    gone = last.where(F.col("_last") < cutoff)
-    v = vehicles.select("vehicle_id", "purchase_price")
-    return gone.join(v, "vehicle_id", "inner").select(
+    return vehicles.where(F.col("last_invoice") < cutoff).select(
         "vehicle_id",
-        F.to_date("_last").alias("disposal_date"),
+        F.to_date("last_invoice").alias("disposal_date"),
         round_exact(F.col("purchase_price") * F.lit(cfg.residual_rate), 2).alias("residual_value"),
     )
 

@@ -29,58 +29,45 @@ from fleet_spark.plans.sqltext import STORE_CTES, with_ctes
 from fleet_spark.plans.store import (
     CITY_FACTOR_CTES,
     DISPOSAL_CTES,
+    FleetInputs,
     LISTING_TABLE_SQL,
     RENTAL_ACTIVITY_TABLE_SQL,
 )
 from fleet_spark.session import scratch_path
 from fleet_spark.sources import export
-from fleet_spark.sources.store import STORE_TABLES, read_table, register_views, table_location, write_table
+from fleet_spark.sources.store import STORE_TABLES, read_table, register_views, write_table
 from fleet_spark.sources.tables import INVOICES, LISTINGS, RENTALS, read_invoices, read_listings, read_rentals, table_path
 
 DEFAULT_LOAD_TIME = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 
-def store_tables(spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT) -> dict[str, DataFrame]:
-    """The seven store tables as plans over the raw inputs (inputs read with declared schemas)."""
-    invoices = read_invoices(spark, data_dir)
-    listings = read_listings(spark, data_dir)
-    rentals = read_rentals(spark, data_dir)
-    vehicles = assets.vehicle_asset(invoices, cfg)
-    tiers = assets.city_parking_tier(invoices, cfg)
-    return {
-        "vehicle_asset": vehicles,
-        "cost_monthly": assets.cost_monthly(invoices, vehicles, tiers, cfg),
-        "city_factor": assets.city_factor(invoices, assets.global_monthly_rent(listings, cfg)),
-        "disposal": assets.disposal(invoices, vehicles, cfg),
-        "getaround_pricing": assets.listing_table(listings),
-        "getaround_rental_activity": assets.rental_activity_table(rentals),
-        "segment_rent_benchmark": assets.segment_rent_benchmark(listings, cfg),
-    }
-
-
 def load_store(
     spark: SparkSession, data_dir: str, store_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME, cfg: Scenario = DEFAULT
 ) -> DataFrame:
     """Builds and replaces the store from the raw inputs; returns the row count of each stored table.
 
-    The vehicle master is written first and read back, so the cost and disposal tables join
-    the stored master instead of recomputing it from the invoice lines.
+    The invoice lines are read three times: for the vehicle master (which also yields parking tiers and
+    disposals), for the monthly costs and for the city factors.
     """
-    invoices = read_invoices(spark, data_dir)
-    listings = read_listings(spark, data_dir)
-    rentals = read_rentals(spark, data_dir)
-    write_table(assets.vehicle_asset(invoices, cfg), store_dir, "vehicle_asset")
-    vehicles = read_table(spark, store_dir, "vehicle_asset")
-    tiers = materialize(assets.city_parking_tier(invoices, cfg))
-    write_table(assets.cost_monthly(invoices, vehicles, tiers, cfg), store_dir, "cost_monthly")
-    write_table(assets.city_factor(invoices, assets.global_monthly_rent(listings, cfg)), store_dir, "city_factor")
-    write_table(assets.disposal(invoices, vehicles, cfg), store_dir, "disposal")
-    write_table(assets.listing_table(listings), store_dir, "getaround_pricing")
-    write_table(assets.rental_activity_table(rentals), store_dir, "getaround_rental_activity")
-    write_table(assets.segment_rent_benchmark(listings, cfg), store_dir, "segment_rent_benchmark")
+    inputs = FleetInputs(spark, data_dir, cfg)
+    tables = {
+        "vehicle_asset": inputs.vehicles,
+        "cost_monthly": inputs.costs,
+        "city_factor": assets.city_factor(inputs.invoices, inputs.monthly_rent),
+        "disposal": inputs.disposals,
+        "getaround_pricing": assets.listing_table(inputs.listings),
+        "getaround_rental_activity": assets.rental_activity_table(inputs.rentals),
+        "segment_rent_benchmark": inputs.benchmark,
+    }
+    for name, table in tables.items():
+        write_table(table, store_dir, name)
     paths = {n: table_path(data_dir, n) for n in (INVOICES, LISTINGS, RENTALS)}
     write_table(quality.provenance(spark, loaded_at, paths), store_dir, "data_source")
-    return quality.table_counts({n: read_table(spark, store_dir, n) for n in STORE_TABLES})
+    return quality.table_counts(stored_tables(spark, store_dir))
+
+
+def stored_tables(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, store_dir, n) for n in STORE_TABLES}
 
 
 def run_profitability(spark: SparkSession, store_dir: str, out_dir: str, cfg: Scenario = DEFAULT) -> DataFrame:
@@ -181,13 +168,15 @@ def fleet_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each store table as defined from the inputs."""
-    return quality.table_counts(store_tables(spark, data_dir))
+    """Row count of each table of a freshly loaded store."""
+    return fleet_store_load(spark, data_dir)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the store's declared key, uniqueness, reference and not-null rules."""
-    return quality.audit_constraints(store_tables(spark, data_dir))
+    """Violations of the declared key, uniqueness, reference and not-null rules in a freshly loaded store."""
+    store = scratch_path(spark, "fleet-store")
+    load_store(spark, data_dir, store)
+    return quality.audit_constraints(stored_tables(spark, store))
 
 
 def provenance_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleet_spark.config import DEFAULT, Scenario
 from fleet_spark.operators import assets
+from fleet_spark.operators.ranking import materialize
 from fleet_spark.plans.sqltext import STORE_CTES, r_exact, with_ctes
 from fleet_spark.sources.tables import read_invoices, read_listings, read_rentals
 
@@ -36,13 +38,23 @@ class FleetInputs:
     def rentals(self) -> DataFrame:
         return self._get("rentals", lambda: read_rentals(self.spark, self.data_dir))
 
+    @property
+    def master(self) -> DataFrame:
+        """The vehicle master, written once: vehicles, parking tiers and disposals share its pass over the lines."""
+        return self._get("master", lambda: materialize(assets.vehicle_master(self.invoices, self.cfg)))
+
     @property
     def vehicles(self) -> DataFrame:
-        return self._get("vehicles", lambda: assets.vehicle_asset(self.invoices, self.cfg))
+        return self.master.select(*assets.VEHICLE_COLUMNS)
 
     @property
     def tiers(self) -> DataFrame:
-        return self._get("tiers", lambda: assets.city_parking_tier(self.invoices, self.cfg))
+        pairs = self.master.select(F.explode("cities").alias("city_id"), "vehicle_id")
+        return self._get("tiers", lambda: assets.parking_tiers(pairs, self.cfg))
+
+    @property
+    def disposals(self) -> DataFrame:
+        return assets.disposed(self.master, self.cfg)
 
     @property
     def costs(self) -> DataFrame:
@@ -71,7 +83,7 @@ FROM maintenance_invoices
 
 def vehicle_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master row per vehicle with its earliest known attributes, purchase price and date."""
-    return FleetInputs(spark, data_dir).vehicles
+    return assets.vehicle_asset(read_invoices(spark, data_dir))
 
 
 VEHICLE_ASSET_SQL = with_ctes(STORE_CTES) + "SELECT * FROM vehicle_asset"
@@ -79,7 +91,7 @@ VEHICLE_ASSET_SQL = with_ctes(STORE_CTES) + "SELECT * FROM vehicle_asset"
 
 def city_parking_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parking tier and monthly parking cost of each workshop city."""
-    return FleetInputs(spark, data_dir).tiers
+    return assets.city_parking_tier(read_invoices(spark, data_dir))
 
 
 CITY_PARKING_TIER_SQL = with_ctes(STORE_CTES) + "SELECT * FROM city_parking_tier"
@@ -135,8 +147,7 @@ FROM (
 
 def disposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles treated as disposed: last invoice before the cutoff, with residual value."""
-    f = FleetInputs(spark, data_dir)
-    return assets.disposal(f.invoices, f.vehicles, f.cfg)
+    return assets.disposed(assets.vehicle_master(read_invoices(spark, data_dir)))
 
 
 DISPOSAL_CTES = f"""
