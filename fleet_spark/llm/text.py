@@ -54,15 +54,22 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def words(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, with A-Z as a-z, and for each text the number of words before it (one more at the end)."""
-    inside = kept[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends."""
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = kept[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    before = np.concatenate([[False], inside[:-1]]) & ~edge[:-1]
-    starts = np.flatnonzero(inside & ~before)
+    starts = np.flatnonzero(inside[:-1] & ~(np.concatenate([[False], inside[:-2]]) & ~edge[:-1]))
+    return starts, np.flatnonzero(inside[:-1] & ~(inside[1:] & ~edge[1:])) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, with A-Z as a-z if ``fold``, and for each text the number of words before it (one more at the end)."""
+    starts, _ = word_spans(data, offsets, kept)
     hashes = np.zeros(len(starts), np.uint64)
-    values = np.where(kept, mixed(_FOLD.astype(np.uint64) + np.uint64(1)), np.uint64(0))
+    letters = _FOLD if fold else np.arange(256)
+    values = np.where(kept, mixed(letters.astype(np.uint64) + np.uint64(1)), np.uint64(0))
     ends = np.append(starts[1:], len(data))
     power = powers(int((ends - starts).max(initial=1)))
     i = 0
