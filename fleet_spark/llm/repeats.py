@@ -30,6 +30,7 @@ LENGTH = 200
 GRAM = 48
 BLOCK = 4096  # different segments of one anchor that are searched at a time
 CELL = 2000  # segments per suffix array; larger ones no longer fit the cache
+TOGETHER = 1 << 20  # bytes of text hashed at a time; their working arrays take about a hundred times as much
 PACKED = 7  # bytes that the first sort compares
 
 _PLACE = np.uint64((1 << 28) - 1)
@@ -68,7 +69,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 def _anchored(batches):
     for batch in batches:
         data, offsets = utf8(batch.column(1))
-        for i, j in slices(offsets):
+        for i, j in slices(offsets, TOGETHER):
             doc, *columns = _segments(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(i + doc)), *map(pa.array, columns)], ["id", "anchor", "content", "start", "run"]
