@@ -53,20 +53,21 @@ def seeded_split(
     are drawn within each value (a stratified split). Membership depends only on the seed,
     the key and the label, never on partitioning or input order.
     """
-    hashed = df.withColumn("_h", seeded_hash(key, seed))
+    narrow = df.select(key, *([label] if label else []), seeded_hash(key, seed).alias("_h"))
     groups = [label] if label else []
-    if label:
-        counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    else:
-        counts = {None: df.count()}
+    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()} if label else {None: df.count()}
     quotas = test_quotas(counts, test_share)
-    ranked = row_numbers(hashed, [("_h", True), (key, True)], "_r", group_by=groups)
-    if label:
-        quota_map = F.create_map(*[x for c, q in quotas.items() if c is not None for x in (F.lit(c), F.lit(q))])
-        quota = F.coalesce(F.try_element_at(quota_map, F.col(label)), F.lit(0))
-    else:
-        quota = F.lit(quotas[None])
-    return ranked.withColumn("is_test", F.col("_r") <= quota).drop("_h", "_r")
+    # only keys, labels and hashes are ranked; the last test row of each label then decides for whole rows
+    ranked = row_numbers(narrow, [("_h", True), (key, True)], "_r", group_by=groups)
+    quota = F.lit(quotas.get(None, 0))
+    for value, size in quotas.items():
+        quota = F.when(F.col(label) == F.lit(value), F.lit(size)).otherwise(quota) if value is not None else quota
+    is_test = F.lit(False)
+    for last in ranked.where(F.col("_r") == quota).collect():
+        h = seeded_hash(key, seed)
+        upto = (h < F.lit(last["_h"])) | (h == F.lit(last["_h"])) & (F.col(key) <= F.lit(last[key]))
+        is_test = is_test | (upto & (F.col(label) == F.lit(last[label])) if label else upto)
+    return df.withColumn("is_test", F.coalesce(is_test, F.lit(False)))
 
 
 def bounded_rows(df: DataFrame, key: str, most: int, seed: int = 42) -> DataFrame:

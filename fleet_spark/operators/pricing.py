@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleet_spark.config import DEFAULT, EQUIPMENT_FLAGS, Scenario
 from fleet_spark.functions.numerics import round_half_even, safe_divide
-from fleet_spark.operators.ranking import cumulative_sums, exact_quantiles
+from fleet_spark.operators.ranking import cumulative_sums, exact_quantiles, materialize
 
 MILEAGE_BINS = ("Q1_low", "Q2", "Q3", "Q4_high")
 
@@ -69,21 +69,27 @@ def clean_pricing(listings: DataFrame, cfg: Scenario = DEFAULT, edges: Sequence
 CORRELATION_VARIABLES = ("rental_price_per_day", "mileage", "log_mileage", "engine_power", "config_score")
 
 
+FEW_VALUES = 10_000
+
+
 def average_ranks(df: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
     """Per row, the rank of each variable with ties sharing the mean of their ranks (nulls unranked).
 
     All variables are ranked in one distributed pass: values are unpivoted, counted per
     distinct value, and a running count per variable in value order gives each value's
-    rank range. Only the distinct-value table is range-partitioned.
+    rank range. Only the distinct-value table is range-partitioned. Ranks of variables with
+    few values, each of which many rows share, are broadcast; the others are joined by value.
     """
-    long = df.select(key, *[F.col(v).cast("double").alias(v) for v in variables]).unpivot(
-        key, list(variables), "variable", "value"
-    ).where(F.col("value").isNotNull())
+    wide = df.select(key, *[F.col(v).cast("double").alias(v) for v in variables])
+    long = wide.unpivot(key, list(variables), "variable", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("cnt"))
     running = cumulative_sums(counts, [("value", True)], {"upto": F.col("cnt")}, group_by=["variable"])
-    ranks = running.select("variable", "value", (F.col("upto") - F.col("cnt") + (F.col("cnt") + 1) / 2.0).alias("rank"))
-    ranked = long.join(ranks, ["variable", "value"], "inner")
-    return ranked.groupBy(key).pivot("variable", list(variables)).agg(F.first("rank"))
+    ranks = materialize(running.select("variable", "value", (F.col("upto") - F.col("cnt") + (F.col("cnt") + 1) / 2.0).alias("rank")))
+    values = {r[0]: r[1] for r in ranks.groupBy("variable").count().collect()}
+    for v in variables:
+        ranked = ranks.where(F.col("variable") == v).select(F.col("value").alias(v), F.col("rank").alias(f"_{v}"))
+        wide = wide.join(F.broadcast(ranked) if values.get(v, 0) <= FEW_VALUES else ranked, v, "left")
+    return wide.select(key, *[F.col(f"_{v}").alias(v) for v in variables])
 
 
 def spearman_matrix(clean: DataFrame, key: str = "listing_id") -> DataFrame:

@@ -94,3 +94,18 @@ def test_a_refresh_fits_once_and_writes_what_the_queries_return(spark, data_dir,
     brief = spark.read.parquet(f"{steps['profitability_brief'].output}").first()
     best = profitability.profit_extremes(spark, data_dir).where("scope = 'city' and extreme = 'best'").first()
     assert str(brief.best_city) == best.name
+
+
+def test_reported_features_and_predictions_follow_the_models(spark, data_dir):
+    predictions = pricing.rent_predictions(spark, data_dir).toPandas()
+    baseline = pricing.rent_median_baseline(spark, data_dir).toPandas().set_index("listing_id")
+    ridge = pricing.rent_ridge_model(spark, data_dir).toPandas().set_index("listing_id")
+    rows = predictions.set_index("listing_id")
+    assert len(rows) == len(baseline) == len(ridge) and (rows.error_baseline == baseline.error_baseline[rows.index]).all()
+    assert rows.y_pred_model.to_numpy() == pytest.approx(ridge.y_pred_model[rows.index].to_numpy())
+    assert rows.error_model.to_numpy() == pytest.approx((rows.y_true - rows.y_pred_model).to_numpy())
+    top = churn.churn_top_features(spark, data_dir).collect()
+    rent = [(r.feature, r.value) for r in top if r.source == "rent_coefficient"]
+    assert rent == [(r.feature, r.coef) for r in pricing.rent_feature_importance(spark, data_dir).limit(5).collect()]
+    drops = [(r.feature, r.value) for r in top if r.source == "churn_auc_drop"]
+    assert drops == [(r.feature, r.auc_drop) for r in churn.churn_permutation_importance(spark, data_dir).limit(8).collect()]
