@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-from fleet_spark.plans import billing, churn, jobs, market, pricing, profitability, store
+from fleet_spark.plans import billing, churn, fleet, jobs, market, pricing, profitability, store
 
 TABLES = ("maintenance_invoices", "rental_listings", "rental_activity")
 
@@ -65,6 +65,9 @@ PAIRS = {
     "result_csv_roundtrip": (jobs.result_csv_roundtrip, jobs.RESULT_CSV_ROUNDTRIP_SQL),
     "rental_delay_profile": (market.rental_delay_profile, market.RENTAL_DELAY_PROFILE_SQL),
     "segment_profit_by_month": (profitability.segment_profit_by_month, profitability.SEGMENT_PROFIT_BY_MONTH_SQL),
+    "fleet_balance": (fleet.fleet_balance, fleet.FLEET_BALANCE_SQL),
+    "fleet_lifetime_curve": (fleet.fleet_lifetime_curve, fleet.FLEET_LIFETIME_CURVE_SQL),
+    "model_repair_index": (fleet.model_repair_index, fleet.MODEL_REPAIR_INDEX_SQL),
     "double_entered_invoices": (billing.double_entered_invoices, billing.DOUBLE_ENTERED_INVOICES_SQL),
     "maintenance_accrual_job": (billing.maintenance_accrual_job, billing.MAINTENANCE_ACCRUAL_SQL),
     "rental_buffer_tradeoff": (market.rental_buffer_tradeoff, market.RENTAL_BUFFER_TRADEOFF_SQL),
