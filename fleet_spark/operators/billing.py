@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_spark.functions.months import index_to_month, month_key, month_to_index
 from fleet_spark.functions.numerics import safe_divide
+from fleet_spark.operators.ranking import materialize
 
 
 def utc_date(ts: str) -> Column:
@@ -75,3 +78,35 @@ def maintenance_accrual(invoices: DataFrame, close: str) -> DataFrame:
         total.alias("expected_total"),
         (total - F.col("reported")).alias("accrual"),
     ).orderBy("month")
+
+
+def monthly_budget(invoices: DataFrame, starts: Sequence[str]) -> DataFrame:
+    """Forecast of each workshop city's maintenance spend for the twelve months from each of ``starts``, beside the actual spend.
+
+    ``starts`` are first days of a month. A forecast knows only what was dated and received before its start: the
+    city's mean month of the year before, times the growth of all cities' spend over the year before that. Actual
+    spend counts every line; months from the last start on have none. A null city is a city of its own.
+    """
+    lines = invoices.select("invoice_id", "CityID", "InvoiceDate", "GrandTotal", "received_at").where("InvoiceDate is not null").distinct()
+    month = month_to_index(month_key("InvoiceDate"))
+    day = utc_date("received_at")
+    known = F.size(F.filter(F.array(*[F.lit(s).cast("date") for s in starts]), lambda s: s > day))  # starts by which the line had come in
+    spend = lines.groupBy(F.col("CityID").alias("city_id"), month.alias("_at"), known.alias("_known")).agg(F.sum(F.coalesce("GrandTotal", F.lit(0.0))).alias("spend"))
+    spend = materialize(spend)  # one row per city, month and start at most
+    out = None
+    for k, start in enumerate(starts):
+        first = F.lit(12 * int(start[:4]) + int(start[5:7]))
+        year = lambda back: F.coalesce(F.sum(F.when((F.col("_known") >= len(starts) - k) & F.col("_at").between(first - 12 * back, first - 12 * back + 11), F.col("spend"))), F.lit(0.0))
+        growth = spend.agg(year(1).alias("_new"), year(2).alias("_old"))
+        growth = growth.select(F.when((F.col("_old") > 0) & (F.col("_new") > 0), F.col("_new") / F.col("_old")).otherwise(F.lit(1.0)).alias("_growth"))
+        cities = spend.groupBy("city_id").agg((year(1) / 12).alias("_mean")).crossJoin(F.broadcast(growth))
+        months = cities.select("city_id", F.explode(F.sequence(first, first + 11)).alias("_at"), (F.col("_mean") * F.col("_growth")).alias("forecast"))
+        actual = F.lit(None).cast("double") if k == len(starts) - 1 else F.lit(0.0)
+        months = months.withColumn("actual", actual)
+        out = months if out is None else out.unionByName(months)
+    spent = spend.select("city_id", "_at", F.lit(None).cast("double").alias("forecast"), F.col("spend").alias("actual"))
+    rows = out.unionByName(spent).groupBy("city_id", "_at").agg(F.max("forecast").alias("forecast"), F.sum("actual").alias("actual"))
+    last = F.lit(12 * int(starts[-1][:4]) + int(starts[-1][5:7]))
+    return rows.where("forecast is not null").select(
+        "city_id", index_to_month("_at").alias("month"), F.when(F.col("_at") < last, F.col("actual")).alias("actual"), "forecast"
+    ).orderBy("city_id", "month")

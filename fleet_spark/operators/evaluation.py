@@ -167,3 +167,33 @@ def decile_lift(scored: DataFrame, label: str, score: str, key: str, bins: int =
             "cum_capture_rate"
         ),
     ).orderBy("decile")
+
+
+def feature_drift(rows: DataFrame, table: str, base: str, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """How far each feature moved from the rows where ``table`` is ``base`` to those of every other table.
+
+    For numbers it is the largest difference between the two shares of rows at or below any value, for texts half the
+    sum of the differences between the shares of all values. Rows are counted per distinct value, and running counts in
+    value order serve all tables at once. Without rows in ``base`` there is no result.
+    """
+    sizes = {r[0]: r[1] for r in rows.groupBy(table).count().collect()}
+    others = sorted(t for t in sizes if t != base)
+    tables = [base, *others] if base in sizes else []
+    share = lambda t: F.coalesce(F.col(f"`{t}`"), F.lit(0)) / F.lit(float(sizes[t]))
+    each = F.explode(F.array(*[F.struct(F.lit(t).alias(table), F.abs(share(base) - share(t)).alias("off")) for t in others])) if tables and others else None
+    if each is None:
+        return rows.sparkSession.createDataFrame([], f"{table} string, feature string, vehicles long, fitted_mean double, current_mean double, drift double")
+
+    def counts(columns, kind):
+        long = rows.select(table, *[F.col(c).cast(kind) for c in columns]).unpivot(table, list(columns), "feature", "value")
+        return long.groupBy("feature", "value").pivot(table, tables).count().na.fill(0)
+
+    running = cumulative_sums(counts(numbers, "double"), [("value", True)], {f"_{t}": F.col(f"`{t}`") for t in tables}, ["feature"])
+    running = running.select("feature", *[F.col(f"`_{t}`").alias(t) for t in tables])
+    drift = running.select("feature", each.alias("d")).groupBy("feature", f"d.{table}").agg(F.max("d.off").alias("drift"))
+    named = counts(texts, "string").select("feature", each.alias("d")).groupBy("feature", f"d.{table}").agg((F.sum("d.off") / 2).alias("drift"))
+    means = rows.groupBy(table).agg(*[F.avg(c).alias(c) for c in numbers]).unpivot(table, list(numbers), "feature", "mean")
+    before = means.where(F.col(table) == base).select("feature", F.col("mean").alias("fitted_mean"))
+    known = rows.groupBy(table).agg(F.count(F.lit(1)).alias("vehicles"))
+    out = drift.unionByName(named).join(known, table).join(means, [table, "feature"], "left").join(before, "feature", "left")
+    return out.select(table, "feature", "vehicles", "fitted_mean", F.col("mean").alias("current_mean"), "drift").orderBy(table, "feature")

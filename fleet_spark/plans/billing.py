@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleet_spark.operators import billing
 from fleet_spark.session import scratch_path
@@ -69,3 +70,20 @@ SELECT printf('%04d-%02d', (m - 1) // 12, (m - 1) % 12 + 1) AS month, CAST(age A
   expected AS expected_total, expected - reported AS accrual
 FROM grown ORDER BY month
 """
+
+
+BUDGET_STARTS = ("2022-09-01", "2023-09-01")
+
+
+def plan_budget(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Budget job: writes each city's forecasts for a past and the coming year, and the error of the past one."""
+    billing.monthly_budget(read_invoices(spark, data_dir), BUDGET_STARTS).write.parquet(f"{out_dir}/maintenance_budget")
+    budget = spark.read.parquet(f"{out_dir}/maintenance_budget")
+    error = budget.agg(F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("absolute_error"), F.sum("actual").alias("actual"))
+    error.coalesce(1).write.json(f"{out_dir}/budget_error")
+    return budget
+
+
+def maintenance_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance spend of each workshop city for the next twelve months, with a one-year backtest."""
+    return plan_budget(spark, data_dir, scratch_path(spark, "budget"))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_spark.operators import profitability as prof
+from fleet_spark.operators.billing import utc_date
 from fleet_spark.operators.ranking import materialize
 from fleet_spark.plans.sqltext import CAPPED_CTES, STORE_CTES, capped_mean, money_mean, r_even, r_half_up, with_ctes
 from fleet_spark.plans.store import FleetInputs
 from fleet_spark.session import scratch_path
+from fleet_spark.sources.tables import read_invoices
 
 
 class Profitability:
@@ -347,4 +353,42 @@ FROM driven
 """
 
 
+def restate_profit(spark: SparkSession, data_dir: str, out_dir: str, years: Sequence[int] = range(2017, 2023)) -> DataFrame:
+    """Restatement job: yearly profit per segment as reported at year end and as known now; writes and returns the table.
+
+    Both versions of a year are whole profit estimates from their own lines, attributes and caps included. Late
+    months are vehicle-months of which no line had come in at year end.
+    """
+    lines = read_invoices(spark, data_dir)
+
+    def versions(year: int) -> DataFrame:
+        end = F.lit(f"{year + 1}-01-01")
+        now = lines.where(F.col("InvoiceDate") < end.cast("timestamp_ntz"))
+        then = now.where(utc_date("received_at") < end.cast("date"))
+        reported, restated = (
+            Profitability(FleetInputs(spark, data_dir, invoices=known)).profit.where(F.col("month").startswith(f"{year}-")) for known in (then, now)
+        )
+        known = reported.select("vehicle_id", "month", F.lit(False).alias("late"))
+        restated = restated.join(known, ["vehicle_id", "month"], "left").withColumn("late", F.coalesce("late", F.lit(True)))
+        side = lambda df, is_new, late: df.select(F.lit(year).alias("year"), "segment", F.lit(is_new).alias("new"), late.alias("late"), "est_monthly_profit")
+        rows = side(reported, False, F.lit(False)).unionByName(side(restated, True, F.col("late"))).where("est_monthly_profit is not null")
+        profit = lambda which: F.coalesce(F.sum(F.when(which, F.col("est_monthly_profit"))), F.lit(0.0))
+        return materialize(rows.groupBy("year", "segment").agg(
+            F.count_if(~F.col("new")).alias("reported_months"), F.count_if("new").alias("restated_months"),
+            profit(~F.col("new")).alias("reported_profit"), profit(F.col("new")).alias("restated_profit"), profit(F.col("late")).alias("late_months_profit"),
+        ))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tables = list(pool.map(versions, years))
+    table = reduce(DataFrame.unionByName, tables).withColumn("profit_change", F.col("restated_profit") - F.col("reported_profit"))
+    columns = ["year", "segment", "reported_months", "restated_months", "reported_profit", "restated_profit", "profit_change", "late_months_profit"]
+    table.select(*columns).orderBy("year", "segment").write.parquet(f"{out_dir}/profit_restatement")
+    return spark.read.parquet(f"{out_dir}/profit_restatement")
+
+
+def profit_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each segment's yearly profit has changed since year end through invoices that arrived late."""
+    return restate_profit(spark, data_dir, scratch_path(spark, "restatement"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F",)]

@@ -15,11 +15,12 @@ from fleet_spark.sources.tables import read_invoices, read_listings, read_rental
 class FleetInputs:
     """The raw inputs of one data folder and the store tables derived from them (lazy plans)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: Scenario = DEFAULT, invoices: DataFrame | None = None):
+        """``invoices`` takes the place of the folder's own invoice lines, for example those known at some date."""
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = {} if invoices is None else {"invoices": invoices}
 
     def _get(self, name, build):
         if name not in self._cache:
