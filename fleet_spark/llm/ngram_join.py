@@ -129,6 +129,7 @@ def _searched(percent: int):
         table, edges = block_edges(table, IN_BLOCK)
         ids, root, part, one, two = (table[c].to_numpy() for c in ("id", "root", "part", "one", "two"))
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS)
+        band, keys = table["band"].to_numpy(), table["keys"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         pairs = [np.zeros((2, 0), np.int64)]
         for i, j in zip(edges[:-1], edges[1:]):
             left, right = (i + np.flatnonzero(part[i:j] == side) for side in (one[i], two[i]))
@@ -141,6 +142,8 @@ def _searched(percent: int):
                 for row in rows if tree else []:
                     near = others[tree.search(counts[row], percent)]
                     near = near[root[near] != root[row]]
+                    # a pair that meets in several cells is named in the first of them
+                    near = near[np.argmax(keys[near] == keys[row], axis=1) == band[row]]
                     pairs.append(np.stack([np.full(len(near), ids[row]), ids[near]]))
         a, b = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
         return pa.table({"a": a, "b": b})
@@ -183,7 +186,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
     known = materialize(rooted(links))
     open_cells = known.groupBy("band", "cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = known.join(open_cells.select("band", "cell"), ["band", "cell"]).select("band", "cell", "id", "root")
-    met = paired_parts(left, ["band", "cell"], "id", BLOCK).join(sets.select("id", "counts"), "id")
+    points = materialize(sets.select("id", "counts").join(signed.select("id", "keys"), "id"))
+    met = paired_parts(left, ["band", "cell"], "id", BLOCK).join(points, "id")
     found = cells(met, IN_BLOCK).applyInArrow(_searched(percent), "a long, b long")
     roots = components(links.unionByName(verified(found)))
     members = classes.select("digest", F.col("id").alias("first")).join(roots.withColumnRenamed("node", "first"), "first", "left")
