@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +177,62 @@ def test_class_model_beats_single_words(documents):
     assert class_model.scored(documents(ODD), class_model.fit(documents([]))).count() == len(ODD)
 
 
+def test_class_model_scores_follow_from_its_classes_and_counts(documents):
+    rng = random.Random(8)
+    train = [" ".join(rng.choices([f"{p}{k}" for k in range(30)], range(1, 31), k=40)) for p in "abc" for _ in range(15)] + ["Once ONLY", None]
+    held = [*train[:3], "once a1 never b2", "never never", ""]
+    model = class_model.fit(documents(train), classes=4, types=10, sent_words=40)
+    lexicon, others = model.lexicon, {r.word: r for r in model.others.collect()}
+    words = lambda t: [*(t or "").lower().split(), None]
+    hashed = {}
+    for w in {w for t in train + held for w in words(t)}:
+        data = np.frombuffer((w or "").encode(), np.uint8)
+        hashes, endings, _ = class_model.tokens(data, np.array([0, len(data)]))
+        hashed[w] = hashes[0], endings[0]
+    count = Counter(w for t in train for w in words(t))
+    assert 10 < len(lexicon.words) < len(count) and len(others) + len(lexicon.words) == len(count)
+
+    def classes(w):
+        place, known, seen_as = (x[0] for x in lexicon.of(*(np.array([x]) for x in hashed[w])))
+        row = others.get(int(class_model.rare(np.array([hashed[w][0]]))[0]))
+        assert (row.n if row else lexicon.counts[place] if known else 0) == count[w]
+        return seen_as, row["class"] if row else seen_as
+
+    pairs, members = np.zeros((4, 4)), Counter(classes(w)[1] for w in count)
+    for t in train:
+        for a, b in zip([None, *words(t)], words(t)):
+            pairs[classes(a)[0], classes(b)[1]] += 1
+
+    def score(text):
+        total = 0
+        for a, b in zip([None, *words(text)], words(text)):
+            before, now = classes(a)[0], classes(b)[1]
+            chance = (pairs[before, now] + 0.1) / (pairs[before].sum() + 0.4)
+            total += np.log10(chance * (count[b] + 0.1) / (pairs[:, now].sum() + 0.1 * (members[now] + 1)))
+        return total
+
+    got = {r.row.doc_id: r for r in class_model.scored(documents(held), model).collect()}
+    assert [got[i].score for i in range(len(held))] == pytest.approx([score(t) for t in held])
+    assert [got[i].n_known for i in range(len(held))] == [sum(count[w] > 0 for w in words(t)) for t in held]
+
+
+def test_rare_words_join_the_class_of_their_neighbours():
+    rng = np.random.default_rng(1)
+    table = rng.integers(50, 500, (5, 5)).astype(float)
+    weight = lambda x: (x * np.log(np.maximum(x, 1.0))).sum()
+    found, old = rng.integers(0, 4, (40, 10)).astype(float), rng.integers(0, 5, 40)
+    for row, was, new in zip(found, old, class_model.best_classes(found, old, table)):
+        gains = []
+        for c in range(5):
+            into, out = table.copy(), table.copy()
+            for t, k, sign in ((into, was, -1), (into, c, 1)):
+                t[:, k] += sign * row[:5]
+            for t, k, sign in ((out, was, -1), (out, c, 1)):
+                t[k] += sign * row[5:]
+            gains.append(weight(into) - weight(into.sum(axis=0)) + weight(out) - weight(out.sum(axis=1)))
+        assert gains[new] == pytest.approx(max(gains))
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, dtype=np.uint64).astype(np.uint32)
