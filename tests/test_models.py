@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fleet_spark.config import CHURN_CATEGORICALS, RFM_ONLY_FEATURES
-from fleet_spark.operators import evaluation, modeling, segmentation
+from fleet_spark.operators import evaluation, forest, modeling, segmentation
 from fleet_spark.plans.churn import permutation_importance
 
 
@@ -137,3 +137,32 @@ def test_only_columns_that_a_model_reads_matter_when_shuffled(spark):
     got = {r.feature: (r.auc_drop, r["std"]) for r in permutation_importance(models).collect()}
     assert len(got) == 10 and got.pop("recency_months")[0] > 0.4
     assert set(got.values()) == {(0.0, 0.0)}
+
+
+def test_a_forest_is_the_same_on_any_partitioning_and_when_all_tasks_split_its_large_nodes(spark, monkeypatch):
+    df, _ = planted(spark, n=900)
+    df = df.withColumn("label", F.col("y").cast("double"))
+    spec = modeling.fit_feature_spec(df, ["x1", "x2", "noise"], ["cat"])
+    rows = spec.transform(df, ["id", "label"])
+    monkeypatch.setattr(forest, "TOGETHER", 150)
+    scores = []
+    for parts in (2, 5):
+        model = modeling.fit_random_forest(rows.repartition(parts), "label", trees=12)
+        assert all(len(top) > 1 for top in model.tops) and model.parts.groupBy("tree").count().count() == 12
+        scored = modeling.positive_probability(model, rows.repartition(parts), "p")
+        assert scored.count() == 900 and evaluation.auc_by_group(scored, "label", "p").first()["auc"] > 0.75
+        scores.append({r.id: r.p for r in scored.collect()})
+    assert scores[0] == scores[1]
+
+
+def test_leaves_hold_enough_rows_and_their_share_of_positives():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 32, (3000, 7)).astype(np.uint8)
+    y = (rng.random(3000) < x[:, 2] / 31).astype(np.int64)
+    weight = rng.integers(1, 4, 3000)
+    nodes = forest._finished(x, weight, y, 20, 42, 0, 0)
+    leaf = forest._leaves(nodes, x)
+    sizes = np.bincount(leaf, minlength=len(nodes))
+    assert sizes[sizes > 0].min() >= 20 and (sizes > 0).sum() == (nodes["feature"] < 0).sum() > 40
+    share = np.bincount(leaf, weight * y, len(nodes)) / np.maximum(np.bincount(leaf, weight, len(nodes)), 1)
+    assert np.allclose(share[sizes > 0], nodes["share"][sizes > 0])
