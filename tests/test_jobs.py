@@ -51,6 +51,15 @@ def test_the_bound_on_fitting_leaves_all_test_vehicles_scored(spark, data_dir):
     assert [r["count"] for r in models.scored.groupBy("feature_set", "model").count().collect()] == [test] * 6
 
 
+def test_only_the_models_that_a_result_needs_are_fitted_on_all_training_vehicles(spark, data_dir):
+    models = churn.ChurnModels(churn.ChurnData(spark, data_dir, QUICK))
+    assert churn.logistic_coefficients_of(models, spark).count() > 17
+    assert list(models.models) == [("RFM_plus_trend", "Logistic")]
+    models.scores_of("Logistic")
+    assert {m for _, m in models.models} == {"Logistic"} and DEFAULT.max_fit_vehicles is None
+    assert models.train.count() == models.split.where("not is_test").count()
+
+
 def test_expected_rents_come_from_the_other_folds(spark, data_dir):
     clean = pricing.clean_listings(spark, data_dir)
     reposts = clean.limit(7).withColumn("listing_id", F.col("listing_id") + 10**6)
