@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fleet_spark.config import CHURN_CATEGORICALS, RFM_PLUS_TREND_FEATURES
-from fleet_spark.operators import billing, evaluation
+from fleet_spark.operators import billing, evaluation, features
 from fleet_spark.plans import profitability
 from fleet_spark.sources.tables import INVOICE_SCHEMA
 from oracle import connect
@@ -73,3 +73,15 @@ def test_drift_is_the_largest_difference_between_distributions(spark):
         assert got[t, "s"].fitted_mean is None and got[t, "s"].vehicles == len(of(t, 1))
     assert evaluation.feature_drift(df.where("at != 'a'"), "at", "a", ["x"], ["s"]).count() == 0
     assert len(RFM_PLUS_TREND_FEATURES) + len(CHURN_CATEGORICALS) == 19
+
+
+def test_snapshots_expand_vehicles_only_after_their_months_have_met(spark):
+    # made up for the test: one vehicle seen twice and again after a long break, one seen once outside the first window
+    rows = [("a", "2020-01", 10.0), ("a", "2020-03", 5.5), ("a", "2022-01", 1.0), ("b", "2018-07", 2.0)]
+    df = features.rolling_rfm_snapshots(spark.createDataFrame(rows, "vehicle_id string, month string, maintenance double"), "2020-01", "2020-08")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate")
+    got = {(r.vehicle_id, r.anchor_month): tuple(r)[2:] for r in df.collect()}
+    assert len(got) == 8 and {v for v, _ in got} == {"a"}
+    assert got["a", "2020-01"] == (0, 1, 10.0, 1, 0) and got["a", "2020-03"] == (0, 2, 15.5, 3, 1)
+    assert got["a", "2020-08"] == (5, 2, 15.5, 8, 1)
