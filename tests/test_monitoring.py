@@ -5,9 +5,10 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from fleet_spark.config import CHURN_CATEGORICALS, RFM_PLUS_TREND_FEATURES
+from fleet_spark.config import CHURN_CATEGORICALS, DEFAULT, RFM_PLUS_TREND_FEATURES
 from fleet_spark.operators import billing, evaluation, features
-from fleet_spark.plans import profitability
+from fleet_spark.plans import churn, profitability, risk
+from fleet_spark.plans.store import FleetInputs
 from fleet_spark.sources.tables import INVOICE_SCHEMA
 from oracle import connect
 
@@ -75,6 +76,19 @@ def test_drift_is_the_largest_difference_between_distributions(spark):
     assert len(RFM_PLUS_TREND_FEATURES) + len(CHURN_CATEGORICALS) == 19
 
 
+def test_each_anchor_month_has_a_table_of_its_own_that_equals_the_features_as_of_it(spark, data_root):
+    inputs = FleetInputs(spark, f"{data_root}/sf0.001")
+    anchors = ["2022-06", "2022-12", "2023-01"]
+    tables = risk.model_tables(inputs.invoices, inputs.vehicles, anchors)
+    files = [set(tables[a].inputFiles()) for a in anchors]
+    assert all(files) and not files[0] & files[1] and not files[1] & files[2]
+    for a in anchors:
+        alone = churn.ChurnData(spark, f"{data_root}/sf0.001", DEFAULT.as_of(a)).model_ready()
+        columns = ["vehicle_id", *RFM_PLUS_TREND_FEATURES, *CHURN_CATEGORICALS, "churned"]
+        assert tables[a].count() > 0
+        assert sorted(map(tuple, tables[a].select(*columns).collect())) == sorted(map(tuple, alone.select(*columns).collect()))
+
+
 def test_snapshots_expand_vehicles_only_after_their_months_have_met(spark):
     # made up for the test: one vehicle seen twice and again after a long break, one seen once outside the first window
     rows = [("a", "2020-01", 10.0), ("a", "2020-03", 5.5), ("a", "2022-01", 1.0), ("b", "2018-07", 2.0)]
