@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 
 from fleet_spark.config import CHURN_CATEGORICALS, DEFAULT, RFM_PLUS_TREND_FEATURES
-from fleet_spark.operators import billing, evaluation, features
+from fleet_spark.operators import assets, billing, evaluation, features
 from fleet_spark.plans import churn, profitability, risk
-from fleet_spark.plans.store import FleetInputs
 from fleet_spark.sources.tables import INVOICE_SCHEMA
 from oracle import connect
 
@@ -76,17 +75,24 @@ def test_drift_is_the_largest_difference_between_distributions(spark):
     assert len(RFM_PLUS_TREND_FEATURES) + len(CHURN_CATEGORICALS) == 19
 
 
-def test_each_anchor_month_has_a_table_of_its_own_that_equals_the_features_as_of_it(spark, data_root):
-    inputs = FleetInputs(spark, f"{data_root}/sf0.001")
+def test_each_anchor_month_has_a_table_of_its_own_that_equals_the_features_as_of_it(spark):
+    # made up for the test: 40 vehicles of three cities, each with an invoice every few months
+    rows = []
+    for i in range(40):
+        for k in range(0, 48, 2 + i % 7):
+            day = dt.datetime(2020 + k // 12, k % 12 + 1, 3)
+            rows.append((1000 * i + k, f"v{i}", "Brand", "Model", "BCD"[i % 3], 2015 + i % 5, "Petrol", i % 3, day, 10.0 + i + k, day.replace(tzinfo=dt.timezone.utc), "f"))
+    lines = spark.createDataFrame(rows, INVOICE_SCHEMA)
+    vehicles, months = assets.vehicle_asset(lines), assets.vehicle_month_maintenance(lines)
     anchors = ["2022-06", "2022-12", "2023-01"]
-    tables = risk.model_tables(inputs.invoices, inputs.vehicles, anchors)
+    tables = risk.model_tables(lines, vehicles, anchors)
     files = [set(tables[a].inputFiles()) for a in anchors]
     assert all(files) and not files[0] & files[1] and not files[1] & files[2]
+    columns = ["vehicle_id", *RFM_PLUS_TREND_FEATURES, *CHURN_CATEGORICALS, "churned"]
     for a in anchors:
-        alone = churn.ChurnData(spark, f"{data_root}/sf0.001", DEFAULT.as_of(a)).model_ready()
-        columns = ["vehicle_id", *RFM_PLUS_TREND_FEATURES, *CHURN_CATEGORICALS, "churned"]
-        assert tables[a].count() > 0
-        assert sorted(map(tuple, tables[a].select(*columns).collect())) == sorted(map(tuple, alone.select(*columns).collect()))
+        alone = churn.ChurnData(spark, None, DEFAULT.as_of(a), vehicle_month=months, vehicles=vehicles).model_ready()
+        got = sorted(map(tuple, tables[a].select(*columns).collect()))
+        assert len(got) == 40 and got == sorted(map(tuple, alone.select(*columns).collect()))
 
 
 def test_snapshots_expand_vehicles_only_after_their_months_have_met(spark):
