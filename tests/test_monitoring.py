@@ -95,6 +95,15 @@ def test_each_anchor_month_has_a_table_of_its_own_that_equals_the_features_as_of
         assert len(got) == 40 and got == sorted(map(tuple, alone.select(*columns).collect()))
 
 
+def test_vehicles_are_not_broadcast_to_their_features(spark):
+    # made up for the test: one vehicle with one invoice
+    day = dt.datetime(2022, 1, 3)
+    row = (1, "v", "Brand", "Model", "B", 2015, "Petrol", 1, day, 10.0, day.replace(tzinfo=dt.timezone.utc), "f")
+    lines = spark.createDataFrame([row], INVOICE_SCHEMA)
+    found = features.churn_features(features.vehicle_features(assets.vehicle_month_maintenance(lines)), assets.vehicle_asset(lines))
+    assert found.count() == 1 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_snapshots_expand_vehicles_only_after_their_months_have_met(spark):
     # made up for the test: one vehicle seen twice and again after a long break, one seen once outside the first window
     rows = [("a", "2020-01", 10.0), ("a", "2020-03", 5.5), ("a", "2022-01", 1.0), ("b", "2018-07", 2.0)]
