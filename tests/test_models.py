@@ -166,3 +166,17 @@ def test_leaves_hold_enough_rows_and_their_share_of_positives():
     assert sizes[sizes > 0].min() >= 20 and (sizes > 0).sum() == (nodes["feature"] < 0).sum() > 40
     share = np.bincount(leaf, weight * y, len(nodes)) / np.maximum(np.bincount(leaf, weight, len(nodes)), 1)
     assert np.allclose(share[sizes > 0], nodes["share"][sizes > 0])
+
+
+def test_a_logistic_fit_reads_its_rows_a_few_times_only(spark):
+    df, _ = planted(spark)
+    df = df.withColumn("label", F.col("y").cast("double"))
+    spec = modeling.fit_feature_spec(df, ["x1", "x2", "noise"], ["cat"])
+    spark.sparkContext.setJobGroup("logistic", "logistic")
+    modeling.fit_logistic(spec.transform(df, ["id", "label"]), "label")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("logistic"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 20
+    one_class = spec.transform(df.where("y = 1"), ["id", "label"])
+    scored = modeling.positive_probability(modeling.fit_logistic(one_class, "label"), one_class, "p")
+    assert [r.p for r in scored.select("p").distinct().collect()] == [1.0]
