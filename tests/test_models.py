@@ -168,6 +168,24 @@ def test_leaves_hold_enough_rows_and_their_share_of_positives():
     assert np.allclose(share[sizes > 0], nodes["share"][sizes > 0])
 
 
+def test_boosted_trees_are_the_same_on_any_partitioning_and_take_one_job_per_level(spark, monkeypatch):
+    df, _ = planted(spark, n=900)
+    df = df.withColumn("label", F.col("y").cast("double"))
+    spec = modeling.fit_feature_spec(df, ["x1", "x2", "noise"], ["cat"])
+    rows = spec.transform(df, ["id", "label"])
+    scores, jobs = [], []
+    for together, rounds in ((900, 12), (100, 12), (100, 22)):
+        monkeypatch.setattr(forest, "TOGETHER", together)
+        group = f"boosting-{together}-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        model = modeling.fit_gradient_boosting(rows.repartition(3), "label", rounds=rounds)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        scores.append({r.id: r.p for r in modeling.positive_probability(model, rows, "p").collect()})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert scores[0] == scores[1] and len(scores[0]) == 900
+    assert jobs[2] - jobs[1] == 3 * 10
+
+
 def test_a_logistic_fit_reads_its_rows_a_few_times_only(spark):
     df, _ = planted(spark)
     df = df.withColumn("label", F.col("y").cast("double"))
